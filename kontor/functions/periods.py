@@ -103,7 +103,7 @@ def period_to_date(value: ColumnOrName) -> Column:
     text = (F.when(digits == 4, F.concat(s, F.lit("0101")))
             .when(digits == 6, F.concat(s, F.lit("01")))
             .when(digits == 8, s))
-    return F.try_to_date(text, F.lit("yyyyMMdd"))
+    return F.try_to_date(text, "yyyyMMdd")
 
 
 def date_to_epoch_ms(date: ColumnOrName, tz: str) -> Column:
