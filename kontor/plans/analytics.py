@@ -71,7 +71,7 @@ def factorization_rmse(spark: SparkSession, d: str) -> DataFrame:
     return M.factorization_rmse(pairs, users, movies)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ equivalent SQL
 
 EDGES_SQL = r"""
 edges AS (

@@ -35,8 +35,9 @@ def close_ledger(spark: SparkSession, lines: DataFrame, subjects: DataFrame, as_
     try:
         chart = L.chart_rows(subjects)
         balances = L.close_from_movements(movements, chart, as_of)
-        (balances.repartition("company_id")
-         .write.mode("overwrite").partitionBy("company_id").parquet(output_path))
+        # No repartition by company: the rows are already spread by (company, account),
+        # so a company holding a large share of accounts is written by many tasks.
+        balances.write.mode("overwrite").partitionBy("company_id").parquet(output_path)
         L.movement_rejects(movements, chart, as_of).write.mode("overwrite").parquet(rejects_path)
     finally:
         movements.unpersist()
@@ -63,7 +64,7 @@ def monthly_balances_lazy(spark: SparkSession, tables_dir: str) -> DataFrame:
                               read_table(spark, tables_dir, "subjects"), AS_OF)
 
 
-# Reference SQL (DuckDB) for the close: the same closed form written as plain SQL.
+# Equivalent SQL (DuckDB) for the close: the same closed form written as plain SQL.
 MONTHLY_BALANCES_SQL = """
 WITH carry AS (
   SELECT DISTINCT voucher_id FROM journal_lines WHERE subject_full_name = '本年利润'

@@ -144,7 +144,7 @@ def stream_offset_ranges(spark: SparkSession, d: str) -> DataFrame:
     return O.offset_ranges_result(spark, out)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ equivalent SQL
 
 _TOKENS = """
 tok AS (

@@ -27,7 +27,7 @@ def spark():
     session = (SparkSession.builder.master("local[*]")
                .appName("kontor-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.driver.memory", "8g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")

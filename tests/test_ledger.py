@@ -104,3 +104,8 @@ def test_current_stream_keeps_rows(spark, odd_dir):
     assert got.count() == stored.count()
     fixed = [c for c in S.BALANCE_COLUMNS if c not in S.MOVEMENT_COLUMNS]
     assert rows_of(got.select(*fixed)) == rows_of(stored.select(*fixed))
+
+
+def test_stage_two_matches_sql(spark, odd_dir):
+    assert_same(LS.balance_stream_update(spark, odd_dir), duck_for(odd_dir),
+                LS.BALANCE_STREAM_UPDATE_SQL)

@@ -1,4 +1,4 @@
-"""Relational jobs compared with their reference SQL on the sample and odd tables."""
+"""Relational jobs compared with their equivalent SQL on the sample and odd tables."""
 
 from __future__ import annotations
 

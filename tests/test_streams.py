@@ -1,4 +1,4 @@
-"""Stream jobs: the streamed result equals reference SQL over the same rows, and does
+"""Stream jobs: the streamed result equals equivalent SQL over the same rows, and does
 not depend on how the stream is cut into micro-batches."""
 
 from __future__ import annotations
