@@ -18,7 +18,7 @@ from kontor.operators import aggregates as A
 from kontor.operators import relational as R
 from kontor.session import broadcast_if_small, read_table
 
-CHART_BROADCAST_ROWS = 2_000_000
+CHART_BROADCAST_ROWS = 200_000  # five narrow columns: about 10-20 MB broadcast
 
 
 def _lines(spark: SparkSession, d: str) -> DataFrame:
