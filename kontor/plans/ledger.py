@@ -147,3 +147,54 @@ SELECT company_id::INTEGER AS company_id,
        (sc + y_ccn)::DECIMAL(16,2) AS year_credit_nocarry_amount
 FROM running
 """
+
+
+def close_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements the close as of 201812 cannot post, each with its reason."""
+    lines = read_table(spark, tables_dir, "journal_lines")
+    movements = L.period_movements(L.journal_postings(lines))
+    chart = L.chart_rows(read_table(spark, tables_dir, "subjects"))
+    return L.movement_rejects(movements, chart, AS_OF).select(
+        *S.MOVEMENT_KEY, "reason", *S.MOVEMENT_COLUMNS)
+
+
+def trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company and month: closing debit and credit totals over the top-level
+    accounts (four-character codes) of the close, and their difference."""
+    top = L.monthly_balances(read_table(spark, tables_dir, "journal_lines"),
+                             read_table(spark, tables_dir, "subjects"), AS_OF)
+    top = top.filter(F.length("subject_code") == S.CODE_LEVEL_WIDTH)
+    out = top.groupBy("company_id", "account_period").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("ending_debit_amount").alias("ending_debit"),
+        F.sum("ending_credit_amount").alias("ending_credit"))
+    return out.withColumn("difference", F.col("ending_debit") - F.col("ending_credit"))
+
+
+_MOVEMENTS_CTE = MONTHLY_BALANCES_SQL[:MONTHLY_BALANCES_SQL.index("), accepted AS (")] + ")"
+
+# Equivalent SQL for the rejects of the close.
+CLOSE_REJECTS_SQL = _MOVEMENTS_CTE + """
+SELECT m.company_id, m.account_period, m.subject_code,
+       CASE WHEN NOT (m.account_period BETWEEN 100001 AND 999912 AND m.account_period % 100 BETWEEN 1 AND 12)
+            THEN 'invalid period'
+            WHEN m.account_period > 201812 THEN 'period after as_of'
+            ELSE 'account not in chart' END AS reason,
+       cda::DECIMAL(16,2) AS current_debit_amount, cdq::DECIMAL(20,8) AS current_debit_qty,
+       cca::DECIMAL(16,2) AS current_credit_amount, ccq::DECIMAL(20,8) AS current_credit_qty,
+       cdn::DECIMAL(16,2) AS current_debit_nocarry_amount,
+       ccn::DECIMAL(16,2) AS current_credit_nocarry_amount
+FROM movements m LEFT JOIN chart c USING (company_id, subject_code)
+WHERE NOT (m.account_period BETWEEN 100001 AND 999912 AND m.account_period % 100 BETWEEN 1 AND 12)
+   OR m.account_period > 201812 OR c.subject_id IS NULL
+"""
+
+# Equivalent SQL for the trial balance, over the close's equivalent SQL.
+TRIAL_BALANCE_SQL = f"""
+WITH b AS ({MONTHLY_BALANCES_SQL})
+SELECT company_id, account_period, count(*) AS accounts,
+       sum(ending_debit_amount)::DECIMAL(26,2) AS ending_debit,
+       sum(ending_credit_amount)::DECIMAL(26,2) AS ending_credit,
+       (sum(ending_debit_amount) - sum(ending_credit_amount))::DECIMAL(27,2) AS difference
+FROM b WHERE length(subject_code) = 4 GROUP BY 1, 2
+"""

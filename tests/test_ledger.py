@@ -109,3 +109,11 @@ def test_current_stream_keeps_rows(spark, odd_dir):
 def test_stage_two_matches_sql(spark, odd_dir):
     assert_same(LS.balance_stream_update(spark, odd_dir), duck_for(odd_dir),
                 LS.BALANCE_STREAM_UPDATE_SQL)
+
+
+def test_close_rejects_match_sql(spark, odd_dir):
+    assert_same(PL.close_rejects(spark, odd_dir), duck_for(odd_dir), PL.CLOSE_REJECTS_SQL)
+
+
+def test_trial_balance_matches_sql(spark, sf001):
+    assert_same(PL.trial_balance(spark, sf001), duck_for(sf001), PL.TRIAL_BALANCE_SQL)
