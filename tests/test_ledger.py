@@ -119,8 +119,9 @@ def test_trial_balance_matches_sql(spark, sf001):
     assert_same(PL.trial_balance(spark, sf001), duck_for(sf001), PL.TRIAL_BALANCE_SQL)
 
 
-def _postings_brute_force(con):
-    """Stage one written as plain Python over the message table."""
+def _postings_brute_force(con, current=False):
+    """Stage one written as plain Python over the message table; with ``current``,
+    lines post under their own company and month and nocarry is always 0."""
     import json
     import re
     from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -209,10 +210,14 @@ def _postings_brute_force(con):
             pc, pp = (c, day.year * 100 + day.month if day else None) if bare else (hc, hp)
             if pc is None or not valid_period(pp):
                 ok = False
+            if current:
+                pc, pp = c, (day.year * 100 + day.month if day else None)
+                if pc is None or pp is None:
+                    continue
             posts.append((pc, pp, side, amt, q, code))
         if not ok:
             continue
-        carry = any(name == S.CARRY_FORWARD_MARKER for *_, name in parsed)
+        carry = current or any(name == S.CARRY_FORWARD_MARKER for *_, name in parsed)
         zero2, zero8 = Decimal("0.00"), Decimal("0E-8")
         for pc, pp, side, amt, q, code in posts:
             amt = amt if amt is not None else zero2
@@ -233,3 +238,24 @@ def test_stage_one_matches_brute_force(spark, odd_dir):
                    for r in _postings_brute_force(duck_for(odd_dir))), key=repr)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_current_stream_matches_brute_force(spark, odd_dir):
+    con = duck_for(odd_dir)
+    sums = {}
+    for _, _, _, c, p, code, *m in _postings_brute_force(con, current=True):
+        acc = sums.setdefault((c, p, code), [Decimal(0)] * 6)
+        for i, v in enumerate(m):
+            acc[i] += v
+    stored = spark.read.parquet(f"{odd_dir}/subject_balances.parquet")
+    want = []
+    for r in stored.collect():
+        d = r.asDict()
+        delta = sums.get((r.company_id, r.account_period, r.subject_code))
+        if delta is not None:
+            for i, c in enumerate(S.MOVEMENT_COLUMNS):
+                d[c] = (d[c] or Decimal(0)) + delta[i]
+        want.append(tuple(d[c] for c in S.BALANCE_COLUMNS))
+    got = LS.balance_current_stream(spark, odd_dir)
+    norm = sorted((tuple(v.normalize() if isinstance(v, Decimal) else v for v in r) for r in want), key=repr)
+    assert rows_of(got) == norm
