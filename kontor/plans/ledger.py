@@ -35,9 +35,11 @@ def close_ledger(spark: SparkSession, lines: DataFrame, subjects: DataFrame, as_
     try:
         chart = L.chart_rows(subjects)
         balances = L.close_from_movements(movements, chart, as_of)
-        # No repartition by company: the rows are already spread by (company, account),
-        # so a company holding a large share of accounts is written by many tasks.
-        balances.write.mode("overwrite").partitionBy("company_id").parquet(output_path)
+        # Rebalance by company: one task per company folder keeps files few and large,
+        # while adaptive execution splits a company holding a large share of the rows
+        # over several tasks (a plain repartition would put it in one).
+        (balances.hint("rebalance", "company_id")
+         .write.mode("overwrite").partitionBy("company_id").parquet(output_path))
         L.movement_rejects(movements, chart, as_of).write.mode("overwrite").parquet(rejects_path)
     finally:
         movements.unpersist()
