@@ -8,7 +8,6 @@ root; running a job again with the same folder resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kontor.session import work_dir
 from kontor.streaming import clicks as C
