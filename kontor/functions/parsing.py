@@ -112,3 +112,16 @@ def parse_access_log(df: DataFrame, line: str = "line") -> DataFrame:
         F.when(keyed, g(5)).alias("request"),
         F.when(matched, F.coalesce(size, F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("bytes"),
     )
+
+
+def parse_vectors(df: DataFrame, line: str = "line", width: int = 10, labelled: bool = False,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lines of ``width`` numbers to ``features`` (array<double>); with ``labelled``,
+    a leading label as well (see :func:`parse_labelled_points`)."""
+    if labelled:
+        return parse_labelled_points(df, line, width, keep)
+    tokens = F.filter(F.split(_col(line), WHITESPACE_RUN), lambda t: t != "")
+    nums = F.transform(tokens, lambda t: t.try_cast("double"))
+    return (df.select(*keep, nums.alias("features"))
+            .filter((F.size("features") == width)
+                    & F.forall("features", lambda v: v.isNotNull() & ~F.isnan(v))))

@@ -115,3 +115,13 @@ def explode_windows(df: DataFrame, pane: str, pane_s: float, size: float, slide:
     out = df.withColumn("window_start", F.explode(windows_of_pane(pane, pane_s, size, slide)))
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(int(round(size * MICROS))))
     return out.withColumn("window_end", end)
+
+
+def start_console(stream: DataFrame, mode: str = "update", checkpoint: str | None = None,
+                  rows: int = 20):
+    """Print each micro-batch's result to the console (complete, update or append)."""
+    writer = (stream.writeStream.outputMode(mode).format("console")
+              .option("numRows", str(rows)).option("truncate", "false"))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

@@ -69,3 +69,12 @@ def test_close_properties(spark, odd_dir):
     assert bad.count() == 0
     last = b.groupBy(*key).agg(F.max("account_period").alias("m"))
     assert last.filter(F.col("m") != 201812).count() == 0
+
+
+def test_parse_vectors(spark):
+    from kontor.functions.parsing import parse_vectors
+    df = spark.createDataFrame([("1 2 3",), (" 4  5\t6 ",), ("7 8",), ("x 1 2",)], "line string")
+    got = [r.features for r in parse_vectors(df, width=3).collect()]
+    assert got == [[1.0, 2.0, 3.0], [4.0, 5.0, 6.0]]
+    lab = parse_vectors(df, width=2, labelled=True).collect()
+    assert [(r.label, r.features) for r in lab] == [(1.0, [2.0, 3.0]), (4.0, [5.0, 6.0])]
