@@ -2,9 +2,9 @@
 stream-static join, all over epoch-aligned event-time windows of ``arrived_at``.
 
 Sliding windows are computed from panes (the gcd of size and slide): each
-micro-batch lands per-pane partial aggregates, and the windows are assembled from
-merged panes, so a view is expanded into its windows only after it has been
-aggregated.
+micro-batch lands per-pane partial aggregates; additive measures are turned into
+window totals by a sweep over the merged panes (``sliding_sums``), distinct users by
+spreading the distinct (pane, user) pairs over their windows.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from kontor.functions.parsing import parse_page_views
 from kontor.streaming.common import (
-    explode_windows, interval_start, pane_seconds, read_batches, run_batches, write_batch)
+    explode_windows, interval_start, pane_seconds, read_batches, run_batches, sliding_sums,
+    write_batch)
 
 
 def parsed_views(views: DataFrame) -> DataFrame:
@@ -51,19 +52,12 @@ def sketch_panes(views: DataFrame, pane: float, lg_k: int = 14) -> DataFrame:
 # ------------------------------------------------------------------ windows from panes
 
 def page_windows(panes: DataFrame, size: float, slide: float) -> DataFrame:
-    merged = panes.groupBy("pane", "url").agg(F.sum("views").alias("views"))
-    spread = explode_windows(merged, "pane", pane_seconds(size, slide), size, slide)
-    return spread.groupBy("window_start", "window_end", "url").agg(
-        F.sum("views").cast("long").alias("views"))
+    return sliding_sums(panes, ["url"], "pane", ["views"], size, slide)
 
 
 def error_windows(panes: DataFrame, size: float, slide: float, threshold_pct: int = 5) -> DataFrame:
     """Views, errors, rate and ``alert`` (errors / views >= threshold, exactly)."""
-    merged = panes.groupBy("pane", "zip").agg(F.sum("views").alias("views"),
-                                             F.sum("errors").alias("errors"))
-    spread = explode_windows(merged, "pane", pane_seconds(size, slide), size, slide)
-    out = spread.groupBy("window_start", "window_end", "zip").agg(
-        F.sum("views").cast("long").alias("views"), F.sum("errors").cast("long").alias("errors"))
+    out = sliding_sums(panes, ["zip"], "pane", ["views", "errors"], size, slide)
     return out.withColumns({
         "rate": F.col("errors") / F.col("views"),
         "alert": F.col("errors") * 100 >= F.col("views") * threshold_pct,

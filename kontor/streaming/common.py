@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,3 +125,44 @@ def start_console(stream: DataFrame, mode: str = "update", checkpoint: str | Non
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()
+
+
+def sliding_sums(panes: DataFrame, keys: list[str], pane: str, measures: list[str],
+                 size: float, slide: float) -> DataFrame:
+    """Sums of ``measures`` per sliding window [s, s + size) and key, from pane rows.
+
+    A sweep instead of spreading every pane over all its windows: each pane adds its
+    measures at the first window index that contains it and removes them after the
+    last; window indexes are the union of those ranges per key; a running sum over the
+    key's events gives each window's totals. Work per key is bounded by the windows in
+    its time span, so a very frequent key costs no more than a rare one that is always
+    present, and no row is generated for a window that does not appear in the output.
+    """
+    g, w, s = (int(round(x * MICROS)) for x in (pane_seconds(size, slide), size, slide))
+    merged = panes.groupBy(*keys, pane).agg(*[F.sum(m).alias(m) for m in measures])
+    p = F.unix_micros(pane)
+    ranged = merged.select(*keys, *measures,
+                           F.ceil((p + F.lit(g - w)) / F.lit(s)).cast("long").alias("_kf"),
+                           F.floor(p / F.lit(s)).cast("long").alias("_kl"))
+    plus = ranged.select(*keys, F.col("_kf").alias("_k"), *[F.col(m) for m in measures])
+    minus = ranged.select(*keys, (F.col("_kl") + 1).alias("_k"), *[(-F.col(m)).alias(m) for m in measures])
+    events = (plus.unionByName(minus).groupBy(*keys, "_k")
+              .agg(*[F.sum(m).alias(m) for m in measures]).withColumn("_is_window", F.lit(0)))
+    by_start = Window.partitionBy(*keys).orderBy("_kf")
+    reach = F.max("_kl").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (ranged.select(*keys, "_kf", "_kl")
+             .withColumn("_new", F.when(reach.isNull() | (F.col("_kf") > reach + 1), 1).otherwise(0))
+             .withColumn("_gid", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)))
+             .groupBy(*keys, "_gid").agg(F.min("_kf").alias("_a"), F.max("_kl").alias("_b")))
+    starts = spans.select(*keys, F.explode(F.sequence("_a", "_b")).alias("_k"),
+                          *[F.lit(0).cast("long").alias(m) for m in measures]) \
+        .withColumn("_is_window", F.lit(1))
+    run = (Window.partitionBy(*keys).orderBy("_k", "_is_window")
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    swept = events.unionByName(starts).select(
+        *keys, "_k", "_is_window", *[F.sum(m).over(run).alias(m) for m in measures])
+    return swept.filter(F.col("_is_window") == 1).select(
+        F.timestamp_micros(F.col("_k") * F.lit(s)).alias("window_start"),
+        F.timestamp_micros(F.col("_k") * F.lit(s) + F.lit(w)).alias("window_end"),
+        *keys, *[F.col(m).cast("long").alias(m) for m in measures])

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from kontor.functions.text import space_tokens
 from kontor.streaming.common import (
-    explode_windows, interval_start, pane_seconds, read_batches, run_batches, write_batch)
+    interval_start, pane_seconds, read_batches, run_batches, sliding_sums, write_batch)
 
 COUNT_SCHEMA = T.StructType([T.StructField("batch_start", T.TimestampType()),
                              T.StructField("word", T.StringType()),
@@ -187,13 +187,9 @@ def run_windowed_count(stream: DataFrame, out: str, checkpoint: str, size: float
 
 
 def windows_from_panes(panes: DataFrame, size: float, slide: float) -> DataFrame:
-    """Sliding-window counts from pane counts: panes are merged first, then each
-    pane row is spread over the windows that contain it and summed."""
-    pane = pane_seconds(size, slide)
-    merged = merge_counts(panes, ["batch_start", "word"])
-    spread = explode_windows(merged, "batch_start", pane, size, slide)
-    return spread.groupBy("window_start", "window_end", "word").agg(
-        F.sum("count").cast("long").alias("count"))
+    """Sliding-window word counts from pane counts (see ``sliding_sums``)."""
+    return sliding_sums(panes, ["word"], "batch_start", ["count"], size, slide).select(
+        "window_start", "window_end", "word", "count")
 
 
 def windowed_count_result(spark: SparkSession, out: str, size: float, slide: float) -> DataFrame:
