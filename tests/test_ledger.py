@@ -33,6 +33,7 @@ def _line(i, voucher, period, code, side, amount, qty=None, name=None):
 
 def test_worked_case(spark):
     """Debit account 1001 opens at 100; a sale, a carry-forward and a reversal."""
+    # The company, accounts and vouchers below are made up for the test.
     lines = spark.createDataFrame([
         _line(1, 1, 201811, "1001", 1, "211"),
         _line(2, 1, 201811, "60010001", 2, "211", qty="2"),
