@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm import mixing, neardup, packing, quality, surrogates
+from kontor.llm import (
+    extraction, langid, mixing, neardup, packing, quality, surrogates, topk, urlrules,
+)
 from kontor.session import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -53,3 +55,28 @@ def document_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def surrogate_key(spark: SparkSession) -> str:
     """The secret behind all surrogates: set ``spark.kontor.surrogateKey`` for a release."""
     return spark.conf.get("spark.kontor.surrogateKey", "unreleased")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_pages(read_table(spark, tables_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth one."""
+    return topk.top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"))
+    prototypes = langid.learn_prototypes(docs.filter(~F.coalesce("held_out", F.lit(False))))
+    return (docs.select("doc_id", "held_out", langid.identify(prototypes, F.col("text")).alias("found"))
+            .select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "found.*"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block for the url of every page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return urlrules.judge_urls(pages, urlrules.alias_links(pages))
