@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor import schemas as S
@@ -200,3 +200,50 @@ SELECT company_id, account_period, count(*) AS accounts,
        (sum(ending_debit_amount) - sum(ending_credit_amount))::DECIMAL(27,2) AS difference
 FROM b WHERE length(subject_code) = 4 GROUP BY 1, 2
 """
+
+
+def account_statement(spark: SparkSession, d: str) -> DataFrame:
+    """Every journal line of every account in order, with the balance after it.
+
+    Debits count up and credits down, from the account's opening balance. Lines of
+    sub-accounts stay with those.
+    """
+    side = F.col("voucher_direction")
+    amount = F.coalesce("subject_amount", F.lit(0)).cast("decimal(16,2)")
+    none = F.lit(0).cast("decimal(16,2)")
+    lines = read_table(spark, d, "journal_lines").select(
+        "company_id", "subject_code", "account_period", "voucher_time", "voucher_id",
+        "voucher_items_id", "voucher_abstract",
+        F.when(side == 1, amount).otherwise(none).alias("debit_amount"),
+        F.when(side == 2, amount).otherwise(none).alias("credit_amount"))
+    signed = F.coalesce("initial_amount", F.lit(0)) * F.when(F.col("lending_direction") == 1, 1).otherwise(-1)
+    openings = (read_table(spark, d, "subjects").groupBy("company_id", "subject_code")
+                .agg(F.max_by(signed, "subject_id").cast("decimal(16,2)").alias("opening")))
+    account = Window.partitionBy("company_id", "subject_code").orderBy(
+        "account_period", "voucher_time", "voucher_items_id")
+    so_far = account.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moved = F.sum(F.col("debit_amount") - F.col("credit_amount")).over(so_far)
+    return (lines.join(openings, ["company_id", "subject_code"], "left")
+            .withColumn("line_no", F.row_number().over(account).cast("long"))
+            .withColumn("balance", (F.coalesce("opening", none) + moved).cast("decimal(26,2)"))
+            .select("company_id", "subject_code", "line_no", "account_period", "voucher_time", "voucher_id",
+                    "voucher_items_id", "voucher_abstract", "debit_amount", "credit_amount", "balance"))
+
+
+ACCOUNT_STATEMENT_SQL = """
+WITH l AS (
+  SELECT *, CAST(CASE WHEN voucher_direction = 1 THEN coalesce(subject_amount, 0) ELSE 0 END AS DECIMAL(16,2)) AS dr,
+         CAST(CASE WHEN voucher_direction = 2 THEN coalesce(subject_amount, 0) ELSE 0 END AS DECIMAL(16,2)) AS cr
+  FROM journal_lines),
+o AS (
+  SELECT company_id, subject_code,
+         coalesce(initial_amount, 0) * CASE WHEN lending_direction = 1 THEN 1 ELSE -1 END AS opening
+  FROM subjects
+  QUALIFY row_number() OVER (PARTITION BY company_id, subject_code ORDER BY subject_id DESC) = 1)
+SELECT company_id, subject_code, row_number() OVER w AS line_no, account_period, voucher_time, voucher_id,
+       voucher_items_id, voucher_abstract, dr AS debit_amount, cr AS credit_amount,
+       CAST(coalesce(opening, 0) + sum(dr - cr) OVER w AS DECIMAL(26,2)) AS balance
+FROM l LEFT JOIN o USING (company_id, subject_code)
+WINDOW w AS (PARTITION BY company_id, subject_code ORDER BY account_period, voucher_time, voucher_items_id
+             ROWS UNBOUNDED PRECEDING)
+"""

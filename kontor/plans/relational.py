@@ -16,9 +16,8 @@ from kontor.functions.parsing import parse_access_log, parse_edges
 from kontor.functions.text import whitespace_tokens
 from kontor.operators import aggregates as A
 from kontor.operators import relational as R
-from kontor.session import broadcast_if_small, read_table
+from kontor.session import read_table
 
-CHART_BROADCAST_ROWS = 200_000  # five narrow columns: about 10-20 MB broadcast
 
 
 def _lines(spark: SparkSession, d: str) -> DataFrame:
@@ -159,7 +158,7 @@ def _chart_side(spark: SparkSession, d: str) -> DataFrame:
     chart = _chart(spark, d).select(
         "company_id", "subject_code", F.col("subject_id").alias("chart_subject_id"),
         "subject_name", "subject_category")
-    return broadcast_if_small(chart, CHART_BROADCAST_ROWS)
+    return chart
 
 
 def join_using(spark: SparkSession, d: str) -> DataFrame:
@@ -194,7 +193,6 @@ def join_on_condition(spark: SparkSession, d: str) -> DataFrame:
     """Lines joined to the chart on ``subject_id``; both codes kept, one id dropped."""
     a = _lines(spark, d).select("voucher_items_id", "subject_id", "subject_code")
     b = _chart(spark, d).select("subject_id", "subject_code", "company_id")
-    b = broadcast_if_small(b, CHART_BROADCAST_ROWS)
     joined = a.join(b, a["subject_id"] == b["subject_id"], "inner").drop(b["subject_id"])
     return joined.select("voucher_items_id", a["subject_id"],
                          a["subject_code"].alias("line_code"),
@@ -212,7 +210,7 @@ FROM journal_lines a JOIN subjects b ON a.subject_id = b.subject_id
 def join_aliased(spark: SparkSession, d: str) -> DataFrame:
     """Journal (a) and chart (b) joined under aliases to tell same names apart."""
     a = _lines(spark, d).alias("a")
-    b = broadcast_if_small(_chart(spark, d), CHART_BROADCAST_ROWS).alias("b")
+    b = _chart(spark, d).alias("b")
     cond = ((F.col("a.company_id") == F.col("b.company_id"))
             & (F.col("a.subject_code") == F.col("b.subject_code")))
     return a.join(b, cond, "inner").select(

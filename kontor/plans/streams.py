@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.session import work_dir
+from kontor.session import read_table, work_dir
 from kontor.streaming import clicks as C
 from kontor.streaming import offsets as O
 from kontor.streaming import sessions as SS
@@ -129,11 +129,12 @@ def stream_modulo_histogram(spark: SparkSession, d: str) -> DataFrame:
     return C.histogram_result(spark, out)
 
 
-def stream_known_users(spark: SparkSession, d: str, users: DataFrame) -> DataFrame:
-    """Up to ten known-user names per second of the click stream."""
+def stream_known_users(spark: SparkSession, d: str) -> DataFrame:
+    """Click-stream views of known users with their names, per second."""
     out, ck = _dirs(spark, "stream_known_users")
-    C.run_known_users(table_stream(spark, d, "page_views"), users, out, ck, 1.0)
-    return C.known_users_result(spark, out, 10)
+    C.run_known_users(table_stream(spark, d, "page_views"),
+                      read_table(spark, d, "known_users").select("user_id", "name"), out, ck, 1.0)
+    return C.known_users_result(spark, out)
 
 
 def stream_offset_ranges(spark: SparkSession, d: str) -> DataFrame:
@@ -258,3 +259,13 @@ SELECT {_interval('arrived_at', 1)} AS batch_start, (((user_id % 10) + 10) % 10)
        count(*) AS count
 FROM pvok GROUP BY 1, 2
 """
+
+STREAM_KNOWN_USERS_SQL = """
+WITH f AS (SELECT view_id, arrived_at, string_split(line, chr(9)) AS p FROM page_views),
+v AS (
+  SELECT view_id, arrived_at, TRY_CAST(p[4] AS BIGINT) AS user_id FROM f
+  WHERE len(p) >= 4 AND regexp_full_match(p[2], '[+-]?[0-9]+')
+    AND regexp_full_match(p[3], '[+-]?[0-9]+') AND regexp_full_match(p[4], '[+-]?[0-9]+'))
+SELECT date_trunc('second', arrived_at) AS batch_start, view_id, user_id, name
+FROM v JOIN known_users USING (user_id)
+"""

@@ -1,4 +1,4 @@
-"""Session helpers: table loading, shared work folders and size-checked broadcasts."""
+"""Session helpers: table loading and shared work folders."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings a production session should carry. Jobs never set them on a session they
 # are handed; ``build_session`` applies them to sessions this package creates.
@@ -68,14 +67,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap when ``df`` is
-    large; beyond the bound the plain DataFrame is returned and Spark shuffles.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

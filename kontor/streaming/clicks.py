@@ -143,27 +143,26 @@ def histogram_result(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------------------ stream-static join
 
 def run_known_users(stream: DataFrame, users: DataFrame, out: str, checkpoint: str,
-                    seconds: float = 1.0) -> None:
-    """Join every micro-batch to the static user list (broadcast: its size is checked
-    by the caller) and land the matching views."""
+                    seconds: float = 1.0, printed: int = 10) -> None:
+    """Join every micro-batch to the static user list, land the matching views and print
+    up to ``printed`` of their names."""
     def step(batch: DataFrame, batch_id: int) -> None:
         views = parse_page_views(batch, keep=("arrived_at", "view_id"), strict=True)
-        hits = (views.join(F.broadcast(users), "user_id")
+        hits = (views.join(users, "user_id")
                 .select(interval_start("arrived_at", seconds).alias("batch_start"),
-                        "arrived_at", "view_id", "user_id", "name"))
+                        "view_id", "user_id", "name"))
         write_batch(hits, out, "known", batch_id)
+        landed = batch.sparkSession.read.schema(KNOWN_SCHEMA).parquet(f"{out}/known/batch_id={batch_id}")
+        landed.select("name").show(printed, truncate=False)
 
     run_batches(stream, step, checkpoint)
 
 
-def known_users_result(spark: SparkSession, out: str, per_batch: int = 10) -> DataFrame:
-    """Up to ``per_batch`` names per interval, first by arrival then view id."""
-    schema = T.StructType([T.StructField("batch_start", T.TimestampType()),
-                           T.StructField("arrived_at", T.TimestampType()),
-                           T.StructField("view_id", T.LongType()),
-                           T.StructField("user_id", T.LongType()),
-                           T.StructField("name", T.StringType())])
-    hits = read_batches(spark, out, "known", schema).drop("batch_id")
-    w = Window.partitionBy("batch_start").orderBy("arrived_at", "view_id")
-    return (hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= per_batch)
-            .select("batch_start", "rank", "view_id", "user_id", "name"))
+def known_users_result(spark: SparkSession, out: str) -> DataFrame:
+    """All landed views of known users."""
+    return read_batches(spark, out, "known", KNOWN_SCHEMA).drop("batch_id")
+
+
+KNOWN_SCHEMA = T.StructType([
+    T.StructField("batch_start", T.TimestampType()), T.StructField("view_id", T.LongType()),
+    T.StructField("user_id", T.LongType()), T.StructField("name", T.StringType())])

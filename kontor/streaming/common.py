@@ -24,8 +24,15 @@ MICROS = 1_000_000
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``<name>.parquet`` that appear in ``tables_dir``."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
+    """Stream table ``name``: the part files of its folder, or its one file.
+
+    A table stored as a folder is watched for new part files. A single file cannot be
+    watched, so its parent folder is, for files of that name.
+    """
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return folder_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{name}.parquet"))
     if max_files_per_trigger:
@@ -74,6 +81,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def read_batches(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
     """All micro-batch outputs of ``part`` with their ``batch_id`` (empty if none ran)."""
     path = f"{root}/{part}"

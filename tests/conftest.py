@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ["journal_lines", "subjects", "subject_balances", "voucher_messages",
           "posting_messages", "text_lines", "access_logs", "page_views", "link_lines",
-          "point_lines", "ratings"]
+          "point_lines", "ratings", "known_users"]
 
 
 def data_root() -> str:
