@@ -219,25 +219,29 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _link_groups(members: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+def _link_groups(members: DataFrame, details: DataFrame) -> DataFrame:
     """Links (a, b) that connect all linked members of every ``bucket``.
 
-    ``members`` has bucket, set_key, sketch and n_shingles; with ``texts`` (set_key, text)
-    links are confirmed on full sets. A bucket that fits one task is compared there. A
+    ``members`` has bucket, set_key and n_shingles, and ``details`` adds sketch to each
+    set_key. With text as well, links are confirmed on full sets. Only members of buckets
+    with others get their details. A bucket that fits one task is compared there. A
     larger one is cut into parts twice, by different hashes, which connects what belongs
     together at a cost in proportion to its size. Only the members still apart from its
     largest component then meet all others, part by part.
     """
+    exact = "text" in details.columns
+
     def run(groups: DataFrame, name: str) -> DataFrame:
-        wide = groups if texts is None else groups.join(texts, "set_key")
-        columns = ["bucket", "part", "against", "set_key", "label", "sketch", *wide.columns[-1:] * (texts is not None)]
-        ordered = (wide.select(*columns).repartition("bucket", "part", "against")
+        # Merged at every size: neither side has a bound that would allow a broadcast.
+        ordered = (groups.join(details.hint("merge"), "set_key")
+                   .select("bucket", "part", "against", "label", *details.columns)
+                   .repartition("bucket", "part", "against")
                    .sortWithinPartitions("bucket", "part", "against", "set_key"))
-        return _stored(ordered.mapInArrow(_link(texts is not None), "a binary, b binary"), name)
+        return _stored(ordered.mapInArrow(_link(exact), "a binary, b binary"), name)
 
     def parts_of(groups: DataFrame, name: str) -> DataFrame:
         needed = F.greatest(F.count("*") / BLOCK_DOCUMENTS,
-                            (F.sum("n_shingles") if texts is not None else F.lit(0)) / BLOCK_SHINGLES)
+                            (F.sum("n_shingles") if exact else F.lit(0)) / BLOCK_SHINGLES)
         return groups.groupBy("bucket").agg(F.count("*").alias("n"), F.ceil(needed).alias(name))
 
     def part(seed: int, parts: str) -> Column:
@@ -294,14 +298,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                       .groupBy("set_key", "n_shingles", "bands", "sketch")
                       .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("least")),
                       "near-classes")
-    banded = classes.select(F.explode("bands").alias("bucket"), "set_key", "sketch", "n_shingles")
-    alike = connected_components(_link_groups(banded))
-    members = (classes.join(alike.toDF("set_key", "bucket"), "set_key")
-               .select("bucket", "set_key", "sketch", "n_shingles", "first"))
-    members = _stored(members, "near-members")
-    texts = (source.join(members.select("set_key", "first.*"), ["doc_id", "text_key"])
-             .select("set_key", "text"))
-    roots = connected_components(_link_groups(members.drop("first"), texts))
+    sketches = classes.select("set_key", "sketch")
+    banded = classes.select(F.explode("bands").alias("bucket"), "set_key", "n_shingles")
+    alike = connected_components(_link_groups(banded, sketches))
+    members = _stored(classes.join(alike.toDF("set_key", "bucket"), "set_key")
+                      .select("bucket", "set_key", "sketch", "n_shingles", "first"), "near-members")
+    texts = (source.join(members.select("set_key", "sketch", "first.*").hint("merge"), ["doc_id", "text_key"])
+             .select("set_key", "sketch", "text"))
+    roots = connected_components(_link_groups(members.select("bucket", "set_key", "n_shingles"), texts))
     rooted = (classes.select("set_key", "least").join(roots.toDF("set_key", "root"), "set_key", "left")
               .withColumn("root", F.coalesce("root", "set_key")))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
