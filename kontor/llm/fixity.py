@@ -32,6 +32,12 @@ def _node_hash(*order: str) -> Column:
     return F.sha2(F.to_json(F.sort_array(F.collect_list(child))), 256).alias("hash")
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    path = work_dir(df.sparkSession, "fixity")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_tree(leaves: DataFrame) -> list[DataFrame]:
     """All levels from the leaves to one root per file, stored in the shared work folder.
 
@@ -39,22 +45,15 @@ def build_tree(leaves: DataFrame) -> list[DataFrame]:
     over its children in order. A record takes at least one offset, so a node never has
     more children than offsets in its range, and 64 on the levels above the first.
     """
-    spark = leaves.sparkSession
-
-    def stored(level: DataFrame) -> DataFrame:
-        path = work_dir(spark, "fixity")
-        level.write.parquet(path)
-        return spark.read.parquet(path)
-
-    levels = [stored(leaves)]
+    levels = [_stored(leaves)]
     below = levels[0].groupBy("file", F.shiftright("offset", RANGE_BITS[0]).alias("node")).agg(
         _node_hash("offset", "n"))
-    levels.append(stored(below))
+    levels.append(_stored(below))
     for finer, wider in zip(RANGE_BITS, RANGE_BITS[1:]):
-        levels.append(stored(levels[-1].groupBy(
+        levels.append(_stored(levels[-1].groupBy(
             "file", F.shiftright("node", wider - finer).alias("parent")).agg(_node_hash("node"))
             .withColumnRenamed("parent", "node")))
-    levels.append(stored(levels[-1].groupBy("file").agg(_node_hash("node"))))
+    levels.append(_stored(levels[-1].groupBy("file").agg(_node_hash("node"))))
     return levels
 
 
@@ -75,14 +74,15 @@ def audit_replicas(left: DataFrame, right: DataFrame, file: str = "file", offset
         a, b = a.withColumnRenamed("hash", "left_hash"), b.withColumnRenamed("hash", "right_hash")
         return a.join(b, keys, "full").filter(~F.col("left_hash").eqNullSafe(F.col("right_hash")))
 
-    branch = differing(trees[0][-1], trees[1][-1], ["file"]).select("file")
+    # Each level's findings are stored: both sides of the next level read them.
+    branch = _stored(differing(trees[0][-1], trees[1][-1], ["file"]).select("file"))
     keys = ["file"]
     widths = [b - a for a, b in zip(RANGE_BITS, RANGE_BITS[1:])]
     for level in range(len(RANGE_BITS), 0, -1):
         sides = [t[level].withColumn("parent", F.shiftright("node", widths[level - 1]))
                  if level < len(RANGE_BITS) else t[level] for t in trees]
         a, b = (s.join(branch, keys, "left_semi").select("file", "node", "hash") for s in sides)
-        branch = differing(a, b, ["file", "node"]).select("file", F.col("node").alias("parent"))
+        branch = _stored(differing(a, b, ["file", "node"]).select("file", F.col("node").alias("parent")))
         keys = ["file", "parent"]
     a, b = (t[0].withColumn("parent", F.shiftright("offset", RANGE_BITS[0])).join(branch, keys, "left_semi")
             .select("file", "offset", "hash", "n") for t in trees)
