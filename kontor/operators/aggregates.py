@@ -1,19 +1,21 @@
 """Aggregates: ordered string folds, a named SQL average, and a typed aggregator.
 
-Every aggregate here combines partial results map-side, so a hot key never arrives
-whole at one task.
+The typed aggregator combines partial results before the shuffle. An ordered fold and the
+named average gather their group in one task; see there for large groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import mul
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 
 def string_agg(value: str, sep: str, order: Sequence[str]) -> Column:
@@ -28,26 +30,27 @@ def string_agg(value: str, sep: str, order: Sequence[str]) -> Column:
 
 # ------------------------------------------------------------------ named SQL average
 
-@pandas_udf(T.DoubleType())
-def _weighted_long_average(values: pd.Series, weights: pd.Series) -> float:
-    mask = values.notna() & weights.notna()
-    v = values[mask].astype("int64")
-    w = weights[mask].astype("int64")
-    total = int(w.sum())
-    if total == 0:
-        return None
-    return float(int((v * w).sum())) / total
+@arrow_udf(T.DoubleType())
+def _average_long(values: pa.Array, *counts: pa.Array) -> float:
+    held = values.is_valid()
+    for count in counts:
+        held = pc.and_(held, count.is_valid())
+    numbers = values.filter(held).to_pylist()
+    if not counts:
+        return sum(numbers) / len(numbers) if numbers else None
+    times = counts[0].filter(held).to_pylist()
+    rows = sum(times)
+    return sum(map(mul, numbers, times)) / rows if rows else None
 
 
 def register_average_long(spark: SparkSession, name: str = "average_long") -> str:
-    """Register ``name(value, multiplicity)``: the mean of non-null whole numbers.
+    """Register the SQL aggregate ``name(value)``: the mean of non-null whole numbers.
 
-    ``multiplicity`` says how many rows each value stands for, so callers can
-    pre-aggregate with a native ``GROUP BY key, value`` and hand the aggregate at most
-    one row per distinct value; a hot key then never reaches Python whole. Null when
-    there is no non-null value.
+    Sums are exact at any size; without non-null values the mean is null. A whole group
+    reaches one Python task, so for large groups count equal values first and call
+    ``name(value, count)``, where each value stands for ``count`` rows.
     """
-    spark.udf.register(name, _weighted_long_average)
+    spark.udf.register(name, _average_long)
     return name
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor import schemas as S
+from kontor.functions import periods as P
 from kontor.operators import ledger as L
 from kontor.session import read_table, work_dir
 
@@ -47,8 +48,8 @@ def close_ledger(spark: SparkSession, lines: DataFrame, subjects: DataFrame, as_
 
 
 def read_balances(spark: SparkSession, path: str) -> DataFrame:
-    """Read a balance table written by :func:`close_ledger`, columns in close order."""
-    return spark.read.parquet(path).select(*S.CLOSE_COLUMNS)
+    """Read a balance table written by :func:`close_ledger`, also one without any rows."""
+    return spark.read.schema(S.CLOSE).parquet(path).select(*S.CLOSE_COLUMNS)
 
 
 def monthly_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,17 +161,45 @@ def close_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
         *S.MOVEMENT_KEY, "reason", *S.MOVEMENT_COLUMNS)
 
 
+def trial_totals(lines: DataFrame, subjects: DataFrame, as_of: int) -> DataFrame:
+    """Debit and credit totals of every company's books at the end of each month.
+
+    The openings of all top-level accounts (four-character codes) count from the start,
+    whether they move or not, and each line counts on the side the voucher gives it. Sound
+    books have ``difference`` 0; one-sided vouchers, uneven openings and lines on accounts
+    the chart lacks show in it. A company has a row per month from its first line through
+    ``as_of``, or one for ``as_of`` if it has no lines.
+    """
+    top = L.chart_rows(subjects).filter(F.length("subject_code") == S.CODE_LEVEL_WIDTH)
+    openings = top.groupBy("company_id").agg(
+        F.count("*").alias("accounts"), F.sum("seed_debit").alias("debit"), F.sum("seed_credit").alias("credit"))
+    side, amount = F.col("voucher_direction"), F.col("subject_amount")
+    moved = (lines.filter(P.is_valid_period("account_period") & (F.col("account_period") <= as_of))
+             .groupBy("company_id", "account_period",
+                      F.substring("subject_code", 1, S.CODE_LEVEL_WIDTH).alias("subject_code"))
+             .agg(F.sum(F.when(side == S.DEBIT, amount)).alias("d"),
+                  F.sum(F.when(side == S.CREDIT, amount)).alias("c"))
+             .join(top, S.ACCOUNT_KEY, "left_semi")
+             .groupBy("company_id", "account_period").agg(F.sum("d").alias("d"), F.sum("c").alias("c")))
+    last = P.month_index(F.lit(as_of))
+    company = Window.partitionBy("company_id").orderBy("month")
+
+    def so_far(opening: str, change: str) -> Column:
+        return (F.col(opening) + F.coalesce(F.sum(change).over(company), F.lit(0))).cast("decimal(26,2)")
+
+    return (openings.join(moved, "company_id", "left")
+            .withColumn("month", F.coalesce(P.month_index("account_period"), last))
+            .withColumns({"ending_debit": so_far("debit", "d"), "ending_credit": so_far("credit", "c"),
+                          "next": F.coalesce(F.lead("month").over(company), last + 1)})
+            .withColumn("at", F.explode(F.expr("sequence(month, next - 1)")))
+            .select("company_id", P.index_to_period("at").alias("account_period"), "accounts", "ending_debit",
+                    "ending_credit", (F.col("ending_debit") - F.col("ending_credit")).alias("difference")))
+
+
 def trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per company and month: closing debit and credit totals over the top-level
-    accounts (four-character codes) of the close, and their difference."""
-    top = L.monthly_balances(read_table(spark, tables_dir, "journal_lines"),
-                             read_table(spark, tables_dir, "subjects"), AS_OF)
-    top = top.filter(F.length("subject_code") == S.CODE_LEVEL_WIDTH)
-    out = top.groupBy("company_id", "account_period").agg(
-        F.count(F.lit(1)).alias("accounts"),
-        F.sum("ending_debit_amount").alias("ending_debit"),
-        F.sum("ending_credit_amount").alias("ending_credit"))
-    return out.withColumn("difference", F.col("ending_debit") - F.col("ending_credit"))
+    """Whether every company's debits equal its credits, month by month as of 201812."""
+    return trial_totals(read_table(spark, tables_dir, "journal_lines"),
+                        read_table(spark, tables_dir, "subjects"), AS_OF)
 
 
 _MOVEMENTS_CTE = MONTHLY_BALANCES_SQL[:MONTHLY_BALANCES_SQL.index("), accepted AS (")] + ")"
@@ -191,14 +220,35 @@ WHERE NOT (m.account_period BETWEEN 100001 AND 999912 AND m.account_period % 100
    OR m.account_period > 201812 OR c.subject_id IS NULL
 """
 
-# Equivalent SQL for the trial balance, over the close's equivalent SQL.
-TRIAL_BALANCE_SQL = f"""
-WITH b AS ({MONTHLY_BALANCES_SQL})
-SELECT company_id, account_period, count(*) AS accounts,
-       sum(ending_debit_amount)::DECIMAL(26,2) AS ending_debit,
-       sum(ending_credit_amount)::DECIMAL(26,2) AS ending_credit,
-       (sum(ending_debit_amount) - sum(ending_credit_amount))::DECIMAL(27,2) AS difference
-FROM b WHERE length(subject_code) = 4 GROUP BY 1, 2
+TRIAL_BALANCE_SQL = """
+WITH top AS (
+  SELECT company_id, subject_code, lending_direction = 1 AS debit, coalesce(initial_amount, 0) AS opening
+  FROM subjects WHERE length(subject_code) = 4
+  QUALIFY row_number() OVER (PARTITION BY company_id, subject_code ORDER BY subject_id DESC) = 1
+), openings AS (
+  SELECT company_id, count(*) AS accounts, sum(CASE WHEN debit THEN opening ELSE 0 END) AS d0,
+         sum(CASE WHEN debit THEN 0 ELSE opening END) AS c0
+  FROM top GROUP BY company_id
+), posted AS (
+  SELECT l.company_id, l.account_period // 100 * 12 + l.account_period % 100 - 1 AS m,
+         CASE WHEN voucher_direction = 1 THEN coalesce(subject_amount, 0) ELSE 0 END AS d,
+         CASE WHEN voucher_direction = 2 THEN coalesce(subject_amount, 0) ELSE 0 END AS c
+  FROM journal_lines l JOIN top t ON t.company_id = l.company_id AND t.subject_code = left(l.subject_code, 4)
+  WHERE l.account_period % 100 BETWEEN 1 AND 12 AND l.account_period <= 201812
+), months AS (
+  SELECT company_id, m, sum(d) AS d, sum(c) AS c FROM posted GROUP BY ALL
+), spine AS (
+  SELECT o.*, unnest(range(coalesce((SELECT min(m) FROM months p WHERE p.company_id = o.company_id),
+                                    2018 * 12 + 11), 2018 * 12 + 12)) AS m
+  FROM openings o
+), ends AS (
+  SELECT s.company_id, s.m, accounts, d0 + sum(coalesce(d, 0)) OVER w AS ed, c0 + sum(coalesce(c, 0)) OVER w AS ec
+  FROM spine s LEFT JOIN months p ON p.company_id = s.company_id AND p.m = s.m
+  WINDOW w AS (PARTITION BY s.company_id ORDER BY s.m)
+)
+SELECT company_id, (m // 12 * 100 + m % 12 + 1)::INTEGER AS account_period, accounts,
+       ed::DECIMAL(26,2) AS ending_debit, ec::DECIMAL(26,2) AS ending_credit, (ed - ec)::DECIMAL(27,2) AS difference
+FROM ends
 """
 
 

@@ -130,6 +130,7 @@ CLOSE_COLUMNS = [
     "year_debit_amount", "year_debit_qty", "year_credit_amount", "year_credit_qty",
     "year_debit_nocarry_amount", "year_credit_nocarry_amount",
 ]
+CLOSE = T.StructType([BALANCE[name] for name in CLOSE_COLUMNS])
 
 CHART_ATTRIBUTES = ["subject_id", "subject_name", "subject_full_name", "subject_category",
                     "lending_direction", "subject_parent_code"]

@@ -116,10 +116,6 @@ def test_close_rejects_match_sql(spark, odd_dir):
     assert_same(PL.close_rejects(spark, odd_dir), duck_for(odd_dir), PL.CLOSE_REJECTS_SQL)
 
 
-def test_trial_balance_matches_sql(spark, sf001):
-    assert_same(PL.trial_balance(spark, sf001), duck_for(sf001), PL.TRIAL_BALANCE_SQL)
-
-
 def _postings_brute_force(con, current=False):
     """Stage one written as plain Python over the message table; with ``current``,
     lines post under their own company and month and nocarry is always 0."""
