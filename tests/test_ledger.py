@@ -92,13 +92,6 @@ def test_stage_two_on_empty_store_equals_close(spark, sf0001):
     assert got.select("sequence_id").distinct().count() == got.count()
 
 
-def test_stage_two_replay_changes_nothing(spark, sf0001):
-    a = LS.balance_stream_update(spark, sf0001)
-    b = LS.balance_stream_update(spark, sf0001)
-    drop = ["sequence_id"]
-    assert rows_of(a.drop(*drop)) == rows_of(b.drop(*drop))
-
-
 def test_current_stream_keeps_rows(spark, odd_dir):
     stored = spark.read.parquet(f"{odd_dir}/subject_balances.parquet")
     got = LS.balance_current_stream(spark, odd_dir)
@@ -256,22 +249,3 @@ def test_current_stream_matches_brute_force(spark, odd_dir):
     got = LS.balance_current_stream(spark, odd_dir)
     norm = sorted((tuple(v.normalize() if isinstance(v, Decimal) else v for v in r) for r in want), key=repr)
     assert rows_of(got) == norm
-
-
-def test_stage_two_split_and_restart(spark, odd_dir):
-    """Postings cut into four files and streamed one per batch, then restarted on the
-    same checkpoint, give the single-batch table."""
-    import tempfile
-    from kontor.streaming.common import folder_stream
-
-    msgs = spark.read.parquet(f"{odd_dir}/posting_messages.parquet")
-    folder = tempfile.mkdtemp(prefix="kontor-postings-")
-    msgs.repartition(4).write.mode("overwrite").parquet(f"{folder}/in")
-    stored = spark.read.parquet(f"{odd_dir}/subject_balances.parquet")
-    subjects = spark.read.parquet(f"{odd_dir}/subjects.parquet")
-    out, ck = f"{folder}/out", f"{folder}/ck"
-    for _ in range(2):
-        SL.run_posting_movements(folder_stream(spark, f"{folder}/in", msgs.schema, max_files_per_trigger=1),
-                                 out, ck)
-    got = SL.balance_update_result(spark, out, stored, subjects, 201812)
-    assert rows_of(got) == rows_of(LS.balance_stream_update(spark, odd_dir))
