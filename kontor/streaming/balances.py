@@ -74,20 +74,21 @@ def keep_balances(stream: DataFrame, store: str, subjects: DataFrame, as_of: int
         decoded = M.decode_postings(fresh.select("message.*")).persist()
         write_batch(decoded.filter("reason IS NOT NULL").select(*KEY, "value", "reason"),
                     store, "rejects", batch_id)
-        movements = L.period_movements(decoded.filter("reason IS NULL")).persist()
+        # Stored and read again, which also keeps the plans below free of the decoding.
+        write_batch(L.period_movements(decoded.filter("reason IS NULL")), store, "movements", batch_id)
+        decoded.unpersist()
+        fresh.unpersist()
+        movements = spark.read.schema(S.MOVEMENT).parquet(f"{store}/movements/batch_id={batch_id}")
         write_batch(L.movement_rejects(movements, chart, as_of), store, "rejected_movements", batch_id)
         if batch_id and batch_id % TABLE_EVERY == 0:
             write_batch(_table_after(spark, store, batch_id - 1), store, "tables", batch_id)
             current = spark.read.schema(S.BALANCE).parquet(f"{store}/tables/batch_id={batch_id}")
         else:
             current = _table_after(spark, store, batch_id - 1)
-        accepted = (L.accepted_movements(movements, chart, as_of)
-                    .select(*S.MOVEMENT_KEY, *S.MOVEMENT_COLUMNS).persist())
+        accepted = L.accepted_movements(movements, chart, as_of).select(*S.MOVEMENT_KEY, *S.MOVEMENT_COLUMNS)
         write_batch(L.restate_accounts(current, accepted, chart, as_of), store, "changes", batch_id)
         if publish is not None:
             publish(spark.read.schema(S.BALANCE).parquet(f"{store}/changes/batch_id={batch_id}"), batch_id)
-        for held in (accepted, movements, decoded, fresh):
-            held.unpersist()
 
     return run_batches(stream, step, checkpoint, **trigger)
 
