@@ -69,7 +69,7 @@ def keep_balances(stream: DataFrame, store: str, subjects: DataFrame, as_of: int
     chart = L.chart_rows(subjects)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark = subjects.sparkSession  # a batch's own session plans without adaptive execution
         fresh = _fresh_postings(batch, store, batch_id)
         decoded = M.decode_postings(fresh.select("message.*")).persist()
         write_batch(decoded.filter("reason IS NOT NULL").select(*KEY, "value", "reason"),
