@@ -30,6 +30,8 @@ SECRET = re.compile(r"""(?i)\b(?:token|secret|passw(?:or)?d|api[ _-]?key|access[
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}")
 ADDRESS = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
 NUMBER = re.compile(r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)")
+# Numbers in a row, with 13 digits or more from where it starts.
+NUMBERS = re.compile(r"(?<![\w.])(?=\d(?:[ -]?\d){12})\d++(?:[ -]\d++)*+")
 PHONE = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])"
                    r"|(?<![\w.])\+\d(?:[ .-]?\d){7,13}(?![\w-])")
 SOCIAL = re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
@@ -172,6 +174,38 @@ def _is_card(value: str) -> bool:
     return (digits[0] in "3456" or "2221" <= digits[:4] <= "2720") and luhn_sum(digits) % 10 == 0
 
 
+def find_cards(text: str) -> list[tuple[int, int]]:
+    """Spans of card numbers, also where an expiry date, a check code or other numbers
+    stand beside them.
+
+    In a row of numbers, a card is one number or several with the same separator, of which
+    only the last may have fewer than four digits: small numbers in a table make no card.
+    Where more than one length fits, 16 digits come first.
+    """
+    cards = []
+    for row in NUMBERS.finditer(text):
+        numbers = [m.span() for m in re.finditer(r"\d+", row[0])]
+        if re.match(r"\w|\.\d", text[row.end():row.end() + 2]):  # the last one is part of something else
+            numbers.pop()
+        at = 0
+        while at < len(numbers):
+            first, lengths, digits = numbers[at][0], [], 0
+            for i, (start, end) in enumerate(numbers[at:at + 19], at):
+                digits += end - start
+                if digits > 19 or i > at and row[0][start - 1] != row[0][numbers[at][1]]:
+                    break
+                if digits >= 13:
+                    lengths.append((digits != 16, -digits, i))
+                if end - start < 4:
+                    break
+            last = next((i for *_, i in sorted(lengths) if _is_card(row[0][first:numbers[i][1]])), None)
+            if last is not None:
+                cards.append((row.start() + first, row.start() + numbers[last][1]))
+                at = last
+            at += 1
+    return cards
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of personal data, without overlaps, in order."""
     found: list[tuple[int, int, str]] = []
@@ -182,9 +216,14 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     if re.search(r"\d", text):
         found += [(*m.span(), "address") for m in ADDRESS.finditer(text)
                   if all(int(p) < 256 and (p == "0" or p[0] != "0") for p in m[0].split("."))]
-        found += [(*m.span(), "card") for m in NUMBER.finditer(text) if _is_card(m[0])]
-        found += [(*m.span(), "phone") for m in PHONE.finditer(text)]
-        found += [(*m.span(), "social") for m in SOCIAL.finditer(text)]
+        cards = find_cards(text)
+        found += [(*span, "card") for span in cards]
+        # Letters in place of the cards keep other numbers from reaching into them.
+        ends = [0, *(end for _, end in cards)]
+        rest = "".join(text[end:a] + "x" * (b - a) for end, (a, b) in zip(ends, cards)) + text[ends[-1]:]
+        found += [(*m.span(), "card") for m in NUMBER.finditer(rest) if _is_card(m[0])]
+        found += [(*m.span(), "phone") for m in PHONE.finditer(rest)]
+        found += [(*m.span(), "social") for m in SOCIAL.finditer(rest)]
     for gender, pattern in PERSON.items():
         words = set()
         for match in pattern.finditer(text):

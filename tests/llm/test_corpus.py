@@ -167,6 +167,22 @@ def test_surrogates_keep_kind_and_coreference():
     assert surrogates.luhn_sum(card.rstrip(",")) % 10 == 0
 
 
+@pytest.mark.parametrize("card", ["4845168114407329", "4845 1681 1440 7329", "4845-1681-1440-7329"])
+@pytest.mark.parametrize("around", ["{} 12/27", "{} 123", "123 {}", "12/27 {} 123", "{}-123", "+1 643 555 5742 {}",
+                                    "00 1234567890 1 {} 7", "{} 10.50", "{} 2nd"])
+def test_cards_beside_other_numbers(card, around):
+    # Invented card numbers with expiry dates, check codes, phone numbers and amounts.
+    keyed = surrogates.Surrogates("key")
+    new, kinds = surrogates.replace_entities(around.format(card), keyed)
+    assert keyed.card(card) in new and "card" in kinds
+    assert ("phone" in kinds) == ("+" in around)
+
+
+def test_small_numbers_are_no_card():
+    row = " ".join(str(10 + i * 37 % 90) for i in range(400))
+    assert surrogates.find_cards(row) == []
+
+
 def test_surrogates_keep_other_columns(docs, spark):
     changed = surrogates.with_surrogates(docs, "key")
     assert changed.columns == docs.columns and changed.count() == docs.count()
