@@ -48,16 +48,32 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(url_path(url), r"(?:/|\.html?)$", "")))
 
 
+def absolute_url(target: Column, url: Column) -> Column:
+    """Where a link to ``target`` in the page at ``url`` leads, with ``.`` and ``..`` resolved
+    and without query and fragment; null for links such as ``mailto:``."""
+    origin = F.regexp_extract(url, r"^([^/]*://[^/?#]*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(url), r"(?s)^/(.*/)?", 1))
+    full = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+            .when(target.startswith("/"), F.concat(origin, target))
+            .when(target.rlike("^[?#]"), F.concat(origin, url_path(url)))
+            .otherwise(F.concat(origin, folder, target)))
+    steps = F.split(F.regexp_replace(url_path(full), r"(/\.\.?)$", "$1/"), "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda path, step: (
+        F.when(step == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(1))))
+        .when(step == ".", path).otherwise(F.concat(path, F.array(step)))))
+    return F.concat(F.regexp_extract(full, r"^([^/]*://[^/?#]*)", 1), F.array_join(walked, "/"))
+
+
 def alias_links(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """Edges (a, b) between addresses: canonical links and refresh redirects in the page."""
+    """Edges (a, b) between addresses, and the full url of b as ``target``: canonical links
+    and refresh redirects in the page."""
     source, text = F.col(f"`{url}`"), F.col(f"`{page}`")
     targets = F.array(*[F.nullif(F.regexp_extract(text, p, 1), F.lit("")) for p in (CANONICAL, REFRESH)])
     links = pages.select(source.alias("url"), F.explode(targets).alias("target")).filter("target is not null")
-    origin = F.regexp_extract("url", r"^([^/]*://[^/?#]*)", 1)
-    absolute = (F.when(F.col("target").contains("://"), F.col("target"))
-                .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-                .when(F.col("target").startswith("/"), F.concat(origin, "target")))
-    return links.select(address(F.col("url")).alias("a"), address(absolute).alias("b")).filter(
+    full = links.select("url", absolute_url(F.col("target"), F.col("url")).alias("target"))
+    return full.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"), "target").filter(
         "a is not null and b is not null")
 
 
@@ -66,9 +82,10 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, st
     """Verdict for every row: page_id, host, path, rule, verdict.
 
     A rule that fits decides. Other pages take part in redirect equivalence: addresses
-    connected by ``links`` (a, b; see ``address``) are aliases, and a page is blocked when
-    one of its aliases is blocked by a rule and none is allowed by one. All others are
-    allowed, among them null urls and urls without a host. Repeated rows are judged alike.
+    connected by ``links`` (see ``alias_links``) are aliases, and a page is blocked when one
+    of its aliases is blocked by a rule and none is allowed by one, whether or not the alias
+    has a row in ``pages``. All others are allowed, among them null urls and urls without a
+    host. Repeated rows are judged alike.
     """
     spark = pages.sparkSession
     source = F.col(f"`{url}`")
@@ -77,8 +94,14 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, st
     path = work_dir(spark, "url-rules")
     parts.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules)).write.parquet(path)
     judged = spark.read.parquet(path)
+    path = work_dir(spark, "url-links")
+    links.write.parquet(path)
+    links = spark.read.parquet(path)
     roots = connected_components(links).toDF("address", "root")
-    ruled = (judged.filter("fit is not null and address is not null")
+    target = F.col("target")
+    linked = links.select(F.col("b").alias("address"),
+                          matching_rule(url_host(target), url_path(target), rules).alias("fit"))
+    ruled = (judged.select("address", "fit").union(linked).filter("fit is not null and address is not null")
              .groupBy("address").agg(F.min("fit.verdict").alias("verdict")))
     grouped = (ruled.join(roots, "address", "left").withColumn("root", F.coalesce("root", "address"))
                .groupBy("root").agg(F.min("verdict").alias("group_verdict")))  # allow sorts first

@@ -246,6 +246,19 @@ def test_url_rules(spark):
         9: (None, "allow"), 10: (None, "allow"), 11: ("example.org/en/1", "block"), 12: (None, "allow")}
 
 
+def test_url_rules_reach_pages_by_links_alone(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [(1, "https://a.net/p", canonical.format("http://b.com/de/x")),
+            (2, "https://c.net/p", refresh.format("http://b.com/en/../de/x")),
+            (3, "https://d.net/p/1?q=/", canonical.format("2")), (4, "https://d.net/p/2", canonical.format("//b.com/de/y")),
+            (5, "https://d.net/q/r/", canonical.format("../../p/./1")), (6, "https://d.net", canonical.format("p/1")),
+            (7, "https://e.net/p", canonical.format("http://b.com/en/x")), (8, "https://f.net/p", canonical.format("?b=1")),
+            (9, "https://g.net/p", canonical.format("mailto:x@b.com/de/")), (10, "https://b.com/p", canonical.format("de/z"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = urlrules.judge_urls(pages, urlrules.alias_links(pages)).filter("verdict = 'block'").collect()
+    assert sorted(r.page_id for r in found) == [1, 2, 3, 4, 5, 6, 10]
+
+
 def test_fixity_audit(spark):
     rows = [("f", i * 70_000, f"record {i}") for i in range(200)] + [("g", 0, "x"), ("g", None, "y"), (None, 5, None)]
     schema = "file string, offset long, payload string"
