@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ ASIDE_NAMES = re.compile(
     r"modal|newsletter|subscribe|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|comments?|"
     r"respond|disqus|replies|related|recommended|share|sharing|social|widget|pagination|pager|login|search|"
     r"complementary|contentinfo)(?:$|[\s_-])", re.I)
+# Readers' comments can be longer than the article.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|replies|respond|disqus)(?:$|[\s_-])", re.I)
+HREF = re.compile(r"\bhref\s*=", re.I)
 # What an open element of the same kind gives way to.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
              "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": {"body"}}
@@ -37,37 +41,56 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 SPACE = re.compile(r"\s+")
 
 
-def text_blocks(page: str) -> list[tuple[str, str, bool]]:
-    """(tag path, text, aside) of every block of text in page order.
+class Block(NamedTuple):
+    """A block of text: its tag path, how much of it is outside links, whether it lies in an
+    element that never holds main text, and the elements around it that are named like a
+    part beside the main text, as (number, label)."""
+
+    path: str
+    text: str
+    unlinked: int
+    aside: bool
+    named: tuple[tuple[int, str], ...]
+
+
+def text_blocks(page: str) -> list[Block]:
+    """Every block of text in page order.
 
     Inline elements belong to the block around them. Open elements are closed where the
-    next one implies it, so pages with missing end tags keep sensible paths. ``aside``
-    tells that an element around the block names a part outside the main text.
+    next one implies it, so pages with missing end tags keep sensible paths.
     """
-    blocks: list[tuple[str, str, bool]] = []
-    open_tags: list[tuple[str, bool]] = []
+    blocks: list[Block] = []
+    open_tags: list[tuple[str, bool, tuple[int, str] | None]] = []
     parts: list[str] = []
+    linked, link_depth = 0, None
 
     def flush() -> None:
+        nonlocal linked
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            blocks.append(("/".join(t for t, _ in open_tags), text, any(a for _, a in open_tags)))
+            blocks.append(Block("/".join(t for t, *_ in open_tags), text, max(0, len(text) - linked),
+                                any(a for _, a, _ in open_tags), tuple(n for *_, n in open_tags if n)))
+        linked = 0
 
     at = 0
     while match := TOKEN.search(page, at):
         parts.append(page[at:match.start()])
+        if link_depth is not None:
+            linked += len(SPACE.sub(" ", html.unescape(parts[-1])))
         at = match.end()
         name = (match["name"] or "").lower()
         if name == "br":
             parts.append(" ")
+        elif name == "a":
+            link_depth = len(open_tags) if not match["close"] and HREF.search(match["attributes"]) else None
         elif name in RAW and not match["close"]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name in BLOCKS:
             flush()
             if match["close"]:
-                tags = [t for t, _ in open_tags]
+                tags = [t for t, *_ in open_tags]
                 if name in tags:
                     del open_tags[len(tags) - 1 - tags[::-1].index(name):]
             else:
@@ -75,54 +98,82 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
                     open_tags.pop()
                 if name not in VOID:
                     labels = " ".join(filter(None, sum(ATTRIBUTE.findall(match["attributes"]), ())))
-                    outside = name in ASIDE or bool(ASIDE_NAMES.search(labels)) and name not in ("html", "body")
-                    in_article = any(t in ("article", "main") for t, _ in open_tags)
-                    outside |= name == "header" and not in_article
-                    open_tags.append((name, outside))
+                    named = ASIDE_NAMES.search(labels) and name not in ("html", "body")
+                    in_article = any(t in ("article", "main") for t, *_ in open_tags)
+                    outside = name in ASIDE or name == "header" and not in_article
+                    open_tags.append((name, outside, (match.start(), labels) if named else None))
+            if link_depth is not None and len(open_tags) < link_depth:  # a link ends with the element around it
+                link_depth = None
     parts.append(page[at:])
     flush()
     return blocks
 
 
-def path_scores(blocks: list[tuple[str, str, bool]]) -> np.ndarray:
-    """Score of each block: its path's text and punctuation per block, fused and smoothed.
+def path_ratios(blocks: list[Block]) -> dict[str, float]:
+    """Text outside links and punctuation per block of each tag path, fused.
 
     Both ratios are means over all blocks of the path, so one short paragraph scores like
-    its long neighbours. Neighbouring blocks are averaged with Gaussian weights.
+    its long neighbours.
     """
     sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, _ in blocks:
-        total = sums[path]
-        total[0] += len(text)
-        total[1] += len(PUNCTUATION.findall(text))
+    for block in blocks:
+        total = sums[block.path]
+        total[0] += block.unlinked
+        total[1] += len(PUNCTUATION.findall(block.text))
         total[2] += 1
-    fused = np.array([np.sqrt(sums[p][0] / sums[p][2] * (1 + sums[p][1] / sums[p][2])) for p, _, _ in blocks])
+    return {path: float(np.sqrt(chars / n * (1 + marks / n))) for path, (chars, marks, n) in sums.items()}
+
+
+def smoothed(ratios: np.ndarray) -> np.ndarray:
+    """Neighbouring blocks averaged with Gaussian weights."""
     weights = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
-    ones = np.convolve(np.ones(len(fused)), weights, "same")
-    return np.convolve(fused, weights, "same")[:len(fused)] / ones[:len(fused)] if len(fused) > 4 else fused
+    ones = np.convolve(np.ones(len(ratios)), weights, "same")
+    return np.convolve(ratios, weights, "same")[:len(ratios)] / ones[:len(ratios)] if len(ratios) > 4 else ratios
+
+
+def beside_main_text(blocks: list[Block], scores: np.ndarray) -> set[tuple[int, str]]:
+    """The named elements that do hold a part beside the main text.
+
+    A name alone does not tell: ``has-sidebar`` may hold the whole page. An element with
+    most of the scored text, or of that in article and main elements where there are any,
+    holds the main text. Comments do so only when there is no other text.
+    """
+    weights = scores * [len(b.text) for b in blocks]
+    marked = np.array([bool({"article", "main"} & set(b.path.split("/"))) for b in blocks])
+    if weights[marked].sum() > 0:
+        weights = weights * marked
+    held: dict[tuple[int, str], float] = defaultdict(float)
+    for block, weight in zip(blocks, weights):
+        for element in block.named:
+            held[element] += weight
+    total = weights.sum()
+    return {e for e, weight in held.items() if weight <= total * (0.999 if COMMENTS.search(e[1]) else 0.5)}
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one per line; empty when there are none.
 
-    The best path outside menus, notices and the like marks the content. Its section (the
-    outermost article or main element, else the element around it) is taken whole, with
-    headings and short paragraphs, apart from blocks that are aside. On pages without such
-    an element, blocks elsewhere join it when their score is above the page's mean.
+    The best path outside menus, notices and the like marks the content. Its section is the
+    outermost article or main element, else the element around it, and is taken whole. On
+    pages without article and main, blocks elsewhere join when their score is above the mean.
     """
-    blocks = text_blocks(page or "")
-    inside = [i for i, b in enumerate(blocks) if not b[2]]
-    if not inside:
+    blocks = [b for b in text_blocks(page or "") if not b.aside]
+    if not blocks:
+        return ""
+    ratios = path_ratios(blocks)
+    beside = beside_main_text(blocks, smoothed(np.array([ratios[b.path] for b in blocks])))
+    blocks = [b for b in blocks if beside.isdisjoint(b.named)]
+    if not blocks:
         return ""
-    scores = path_scores([blocks[i] for i in inside])
+    ratios = path_ratios(blocks)
+    scores = smoothed(np.array([ratios[b.path] for b in blocks]))
     totals: dict[str, float] = defaultdict(float)
-    for i, score in zip(inside, scores):
-        totals[section_of(blocks[i][0])] += score * len(blocks[i][1])
+    for block, score in zip(blocks, scores):
+        totals[section_of(block.path)] += score * len(block.text)
     best = max(totals, key=totals.__getitem__)
-    marked = {"article", "main"} & set(best.split("/"))
-    threshold = np.inf if marked else scores.mean()
-    return "\n".join(blocks[i][1] for i, score in zip(inside, scores)
-                     if section_of(blocks[i][0]).startswith(best) or score >= threshold)
+    elsewhere = np.inf if {"article", "main"} & set(best.split("/")) else scores.mean()
+    return "\n".join(b.text for b, score in zip(blocks, scores)
+                     if section_of(b.path).startswith(best) or score >= elsewhere)
 
 
 def section_of(path: str) -> str:

@@ -201,6 +201,24 @@ def test_main_text(spark):
         1: "Title & more\nFirst part, long enough.\nSecond.", 2: "", 3: "", 4: "", 5: "plain <text>"}
 
 
+PARAGRAPHS = ["The first part, which is long enough, tells what happened, where, and when it did.", "Short.",
+              "The second part, just as long, tells why it happened, and who was there to see it."]
+ARTICLE = "<h1>Title</h1>" + "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+
+
+@pytest.mark.parametrize("label", ["has-sidebar", "with-sidebar", "no-comments", "post social", "comments"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_in_a_wrapper_named_like_a_side_part(label, element):
+    # Invented page whose wrapper mentions a part beside the article.
+    comments = "<p>I was there, and I saw it, too.</p>" * (3 if label == "comments" else 40)
+    page = (f"<body><nav>Home</nav><div class='{label}'><{element}>{ARTICLE}</{element}>"
+            "<div class=sidebar><p>Other news, in short.</p></div>"
+            f"<div id=comments>{comments}</div></div><footer>x</footer>")
+    if label == "comments":
+        page = page.replace(f"<div id=comments>{comments}</div>", "")
+    assert extraction.main_text(page).split("\n") == ["Title", *PARAGRAPHS]
+
+
 def test_top_k(spark):
     rng = np.random.default_rng(5)
     vectors = np.round(rng.normal(size=(300, 12)), 1)
