@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterable
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +36,7 @@ ASIDE_NAMES = re.compile(
 # Readers' comments can be longer than the article.
 COMMENTS = re.compile(r"(?:^|\s)(?:comments?|replies|respond|disqus)(?:$|[\s_-])", re.I)
 HREF = re.compile(r"\bhref\s*=", re.I)
+HEADING = re.compile(r"h[1-6]$")
 # What an open element of the same kind gives way to.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
              "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": {"body"}}
@@ -154,8 +157,11 @@ def main_text(page: str | None) -> str:
     """The article's blocks in page order, one per line; empty when there are none.
 
     The best path outside menus, notices and the like marks the content. Its section is the
-    outermost article or main element, else the element around it, and is taken whole. On
-    pages without article and main, blocks elsewhere join when their score is above the mean.
+    outermost article or main element, else the element around it. Headings, paragraphs,
+    lists and tables in it belong to the text around them, however short they are. Paths
+    that are mostly links, and text put straight into a ``div`` or ``section``, have to
+    reach half the section's mean ratio, or they are link lists and adverts. On pages
+    without article and main, blocks elsewhere join when their score is above the mean.
     """
     blocks = [b for b in text_blocks(page or "") if not b.aside]
     if not blocks:
@@ -172,8 +178,25 @@ def main_text(page: str | None) -> str:
         totals[section_of(block.path)] += score * len(block.text)
     best = max(totals, key=totals.__getitem__)
     elsewhere = np.inf if {"article", "main"} & set(best.split("/")) else scores.mean()
-    return "\n".join(b.text for b, score in zip(blocks, scores)
-                     if section_of(b.path).startswith(best) or score >= elsewhere)
+    section = [b for b in blocks if section_of(b.path).startswith(best)]
+    least = np.average([ratios[b.path] for b in section], weights=[len(b.text) for b in section]) / 2
+    by_path: dict[str, list[Block]] = defaultdict(list)
+    for block in section:
+        by_path[block.path].append(block)
+    linked = {path for path, own in by_path.items() if mostly_links(own)}
+    kept: list[str] = []
+    for path, neighbours in groupby(zip(blocks, scores), lambda x: x[0].path):
+        run, last = list(neighbours), path.rpartition("/")[2]
+        if not section_of(path).startswith(best):
+            kept += [b.text for b, score in run if score >= elsewhere]
+        elif (HEADING.match(last) or ratios[path] >= least or last not in ("div", "section")
+              and not (path in linked and mostly_links(b for b, _ in run))):
+            kept += [b.text for b, _ in run]
+    return "\n".join(kept)
+
+
+def mostly_links(blocks: Iterable[Block]) -> bool:
+    return sum(2 * b.unlinked - len(b.text) for b in blocks) < 0
 
 
 def section_of(path: str) -> str:

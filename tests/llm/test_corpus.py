@@ -206,6 +206,16 @@ PARAGRAPHS = ["The first part, which is long enough, tells what happened, where,
 ARTICLE = "<h1>Title</h1>" + "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
 
 
+def test_main_text_leaves_out_unnamed_clutter():
+    # Invented article with a link list, linked teasers and an advert in plain elements.
+    links = "".join(f'<li><a href="/{i}">Another story {i}</a></li>' for i in range(5))
+    page = (f"<main><article>{ARTICLE}<ul>{links}</ul><div>Buy now!</div><div><a href='/x'>More of this</a></div>"
+            "<h2><a href='#t'>Table</a></h2><table><tr><td>2<td>eggs</table><ul><li>salt</ul><p><a name=end>End.</p>"
+            "</article></main>")
+    want = ["Title", *PARAGRAPHS, "Table", "2", "eggs", "salt", "End."]
+    assert extraction.main_text(page).split("\n") == want
+
+
 @pytest.mark.parametrize("label", ["has-sidebar", "with-sidebar", "no-comments", "post social", "comments"])
 @pytest.mark.parametrize("element", ["article", "div"])
 def test_main_text_in_a_wrapper_named_like_a_side_part(label, element):
