@@ -296,15 +296,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                    "bands array<long>, sketch binary"), "near-texts")
     classes = _stored(described.filter("set_key is not null")
                       .groupBy("set_key", "n_shingles", "bands", "sketch")
-                      .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("least")),
+                      .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")).alias("first"),
+                           F.min("doc_id").alias("least")),
                       "near-classes")
     sketches = classes.select("set_key", "sketch")
     banded = classes.select(F.explode("bands").alias("bucket"), "set_key", "n_shingles")
     alike = connected_components(_link_groups(banded, sketches))
     members = _stored(classes.join(alike.toDF("set_key", "bucket"), "set_key")
                       .select("bucket", "set_key", "sketch", "n_shingles", "first"), "near-members")
-    texts = (source.join(members.select("set_key", "sketch", "first.*").hint("merge"), ["doc_id", "text_key"])
-             .select("set_key", "sketch", "text"))
+    wanted = members.select("set_key", "sketch", "first.*").hint("merge")
+    # Rows without an id are told apart by text alone, so their copies are merged first.
+    no_id = source.filter("doc_id is null").dropDuplicates(["text_key"]).drop("doc_id")
+    texts = (source.join(wanted, ["doc_id", "text_key"]).select("set_key", "sketch", "text")
+             .union(no_id.join(wanted.filter("no_id"), "text_key").select("set_key", "sketch", "text")))
     roots = connected_components(_link_groups(members.select("bucket", "set_key", "n_shingles"), texts))
     rooted = (classes.select("set_key", "least").join(roots.toDF("set_key", "root"), "set_key", "left")
               .withColumn("root", F.coalesce("root", "set_key")))

@@ -83,6 +83,16 @@ def test_one_of_each_group_stays(docs, spark):
     assert neardup.drop_near_duplicates(empty(spark)).count() == 0
 
 
+def test_copies_without_id_keep_their_near_copies(spark):
+    texts = {name: prose(seed, 300).split() for seed, name in enumerate("ab", 20)}
+    near = {name: " ".join([*words[:150], "changed", *words[151:]]) for name, words in texts.items()}
+    a, b = (" ".join(words) for words in texts.values())
+    rows = [(None, a), (5, a), (3, near["a"]), (None, b), (None, b), (8, near["b"])]
+    groups = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in groups) == [
+        (0, 3, False), (0, 8, False), (0, 8, False), (3, 3, True), (5, 3, False), (8, 8, True)]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
