@@ -15,8 +15,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
-    return neardup.drop_near_duplicates(docs)
+    """One document of every group of near-duplicates, linked from a similarity of 0.8 on."""
+    return neardup.drop_near_duplicates(docs, similarity=0.8)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,11 +16,9 @@ from kontor.session import work_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.85
-# A pair at the limit shares none of 20 bands of 4 samples with probability 4e-7.
+# A pair of similarity 0.85 shares none of 20 bands of 4 samples with probability 4e-7, one of 0.8 with 3e-5.
 SAMPLES, BANDS, BAND_SAMPLES = 160, 20, 4
 SKETCH_BITS = 512
-# Five standard deviations of the sketch's estimate below the limit: nothing is lost here.
-SKETCH_SIMILARITY = 0.68
 BLOCK_DOCUMENTS = 2048
 BLOCK_SHINGLES = 4_000_000
 
@@ -89,7 +87,13 @@ def differing_bits(similarity: float) -> float:
     return SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - similarity) / SKETCH_BITS))
 
 
-MAX_BITS = differing_bits(SKETCH_SIMILARITY)
+def most_bits(similarity: float) -> float:
+    """Differing bits up to which sketches may belong to sets of this similarity or more.
+
+    Six standard deviations of the samples below it are about five of the sketch's whole
+    estimate, so nothing is lost here.
+    """
+    return differing_bits(similarity - 6 * (similarity * (1 - similarity) / SAMPLES) ** 0.5)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,9 +169,11 @@ def _links(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
 
 
-def _link(exact: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _link(exact: bool, similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links members of each group whose sketches are alike and, if ``exact``, whose full
-    sets reach the limit. Members with equal ``label`` are connected already."""
+    sets reach ``similarity``. Members with equal ``label`` are connected already."""
+    max_bits = most_bits(similarity)
+
     def handle(table: pa.Table) -> list:
         keys = table.column("set_key").to_pylist()
         labels = np.unique(np.array(table.column("label").to_pylist(), object), return_inverse=True)[1]
@@ -175,11 +181,11 @@ def _link(exact: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             return []
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64)
         sketches = sketches.reshape(len(keys), -1)
-        confirm = _overlaps(table.column("text").combine_chunks()) if exact else None
+        confirm = _overlaps(table.column("text").combine_chunks(), similarity) if exact else None
 
         def near(i: int, others: np.ndarray) -> np.ndarray:
             hit = labels[others] == labels[i]
-            alike = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1) <= MAX_BITS
+            alike = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1) <= max_bits
             if confirm is None:
                 return hit | alike
             maybe = np.flatnonzero(alike & ~hit)
@@ -195,8 +201,8 @@ def _link(exact: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return link
 
 
-def _overlaps(texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Tells which texts reach the similarity limit with text i, by their full sets."""
+def _overlaps(texts: pa.Array, similarity: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which texts reach ``similarity`` with text i, by their full sets."""
     sets = shingle_sets(texts)
     sizes = np.array([len(s) for s in sets])
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -208,7 +214,7 @@ def _overlaps(texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         starts = np.cumsum(sizes[others]) - sizes[others]
         common = np.add.reduceat(marked[np.concatenate([codes[j] for j in others])], starts, dtype=np.int64)
         marked[codes[i]] = False
-        return 100 * common >= round(100 * MIN_SIMILARITY) * (sizes[others] + sizes[i] - common)
+        return 100 * common >= round(100 * similarity) * (sizes[others] + sizes[i] - common)
 
     return confirm
 
@@ -219,7 +225,7 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _link_groups(members: DataFrame, details: DataFrame) -> DataFrame:
+def _link_groups(members: DataFrame, details: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) that connect all linked members of every ``bucket``.
 
     ``members`` has bucket, set_key and n_shingles, and ``details`` adds sketch to each
@@ -237,7 +243,7 @@ def _link_groups(members: DataFrame, details: DataFrame) -> DataFrame:
                    .select("bucket", "part", "against", "label", *details.columns)
                    .repartition("bucket", "part", "against")
                    .sortWithinPartitions("bucket", "part", "against", "set_key"))
-        return _stored(ordered.mapInArrow(_link(exact), "a binary, b binary"), name)
+        return _stored(ordered.mapInArrow(_link(exact, similarity), "a binary, b binary"), name)
 
     def parts_of(groups: DataFrame, name: str) -> DataFrame:
         needed = F.greatest(F.count("*") / BLOCK_DOCUMENTS,
@@ -274,11 +280,12 @@ def _link_groups(members: DataFrame, details: DataFrame) -> DataFrame:
     return links.union(run(each.unionByName(every), "near-links"))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                    similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Groups of near-duplicate rows: doc_id, text_key, n_shingles, component_id, kept.
 
     Rows link when the shingle sets of their texts have a Jaccard similarity of
-    ``MIN_SIMILARITY`` or more; a group is everything connected by links. ``component_id``
+    ``similarity`` (in whole hundredths) or more; a group is everything connected by links. ``component_id``
     is its smallest doc_id and ``kept`` marks the rows that carry it. Texts that are null
     or without words stay alone. Rows are told apart by id and text (``text_key``), so
     repeated ids do no harm; repeated rows are kept alike. A null id is never smallest, and a
@@ -301,7 +308,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                       "near-classes")
     sketches = classes.select("set_key", "sketch")
     banded = classes.select(F.explode("bands").alias("bucket"), "set_key", "n_shingles")
-    alike = connected_components(_link_groups(banded, sketches))
+    alike = connected_components(_link_groups(banded, sketches, similarity))
     members = _stored(classes.join(alike.toDF("set_key", "bucket"), "set_key")
                       .select("bucket", "set_key", "sketch", "n_shingles", "first"), "near-members")
     wanted = members.select("set_key", "sketch", "first.*").hint("merge")
@@ -309,7 +316,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     no_id = source.filter("doc_id is null").dropDuplicates(["text_key"]).drop("doc_id")
     texts = (source.join(wanted, ["doc_id", "text_key"]).select("set_key", "sketch", "text")
              .union(no_id.join(wanted.filter("no_id"), "text_key").select("set_key", "sketch", "text")))
-    roots = connected_components(_link_groups(members.select("bucket", "set_key", "n_shingles"), texts))
+    roots = connected_components(_link_groups(members.select("bucket", "set_key", "n_shingles"), texts, similarity))
     rooted = (classes.select("set_key", "least").join(roots.toDF("set_key", "root"), "set_key", "left")
               .withColumn("root", F.coalesce("root", "set_key")))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
@@ -321,9 +328,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                         similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The rows of ``docs`` with one of each group of near-duplicates, and all wordless ones."""
-    kept = (near_duplicates(docs, doc_id, text).filter("kept")
+    kept = (near_duplicates(docs, doc_id, text, similarity).filter("kept")
             .groupBy("doc_id", "text_key").agg(F.max("n_shingles").alias("n_shingles")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                        F.col(f"`{doc_id}`").alias("its_id"), F.xxhash64(F.col(f"`{text}`")).alias("its_key"))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kontor.llm import (
     components, extraction, fixity, jobs, langid, mixing, neardup, packing, quality, surrogates, topk, urlrules,
 )
@@ -93,6 +94,14 @@ def test_copies_without_id_keep_their_near_copies(spark):
         (0, 3, False), (0, 8, False), (0, 8, False), (3, 3, True), (5, 3, False), (8, 8, True)]
 
 
+def test_corpus_drops_copies_from_a_similarity_of_080(spark):
+    words = prose(30, 300).split()
+    near = [f"changed{i}" if i % 50 == 25 else w for i, w in enumerate(words)]  # 266 of 326 shingles: 0.816
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near))], "doc_id long, text string")
+    assert neardup.drop_near_duplicates(rows).count() == 2
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, rows, "").collect()] == [1]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
