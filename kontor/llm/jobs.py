@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from kontor.llm import (
     extraction, langid, mixing, neardup, packing, quality, surrogates, topk, urlrules,
+    wordbpe,
 )
 from kontor.session import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-def tokenizer_path() -> str:
-    """The vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(file: str = TOKENIZER_FILE) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +82,14 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block for the url of every page."""
     pages = read_table(spark, tables_dir, "pages")
     return urlrules.judge_urls(pages, urlrules.alias_links(pages))
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the text they decode to."""
+    path = tokenizer_path(WORD_TOKENIZER_FILE)
+    docs = read_table(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", wordbpe.encode_texts(F.col("text"), path).alias("ids"))
+    decoded = wordbpe.decode_ids(F.col("ids"), path)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                          F.sha2(decoded, 256).alias("decoded_sha256"))

@@ -13,7 +13,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in the file: printable bytes stand
     for themselves, the others for the letters from code point 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -36,7 +36,7 @@ class TextEncoder:
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         self.special = [t["content"] for t in stored["added_tokens"]]
-        letters = _byte_letters()
+        letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i
                  for token, i in stored["model"]["vocab"].items() if token not in self.special}
         self.plain = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN,
