@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.llm import (
-    extraction, langid, mixing, neardup, packing, quality, surrogates, topk, urlrules,
-    wordbpe,
+    extraction, langid, mixing, neardup, packing, quality, ranking, surrogates, topk, urlrules,
+    whitening, wordbpe,
 )
 from kontor.session import read_table
 
@@ -93,3 +93,13 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                           F.sha2(decoded, 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranking.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, one per row."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
