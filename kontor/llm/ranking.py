@@ -136,6 +136,7 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, doc_id: str =
     ranked each time. Of rows that repeat an item's id, the one with the smallest text counts.
     """
     spark, results = docs.sparkSession, []
+    best = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
     rows = items.groupBy(F.col(f"`{item_id}`").alias("item_id")).agg(F.min(F.col(f"`{item_text}`")).alias("text"))
     queue = rows.filter("text is not null").toLocalIterator()
     while block := list(islice(queue, ITEMS_PER_BLOCK)):
@@ -155,12 +156,11 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, doc_id: str =
                              [places[owner == at] for at in range(len(block))], k)
         names = spark.createDataFrame([(at, r["item_id"]) for at, r in enumerate(block)],
                                       T.StructType([T.StructField("item", T.IntegerType()), rows.schema["item_id"]]))
-        results.append(found.join(names, "item"))
+        ranked = (found.withColumn("doc_id", F.explode("members")).withColumn("rank", F.row_number().over(best))
+                  .filter(F.col("rank") <= k))
+        results.append(ranked.join(names, "item").select("item_id", "rank", "doc_id", "score"))
     if not results:
         return spark.createDataFrame([], T.StructType([
             rows.schema["item_id"], T.StructField("rank", T.IntegerType()),
             T.StructField("doc_id", T.LongType()), T.StructField("score", T.LongType())]))
-    best = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
-    ranked = [r.withColumn("doc_id", F.explode("members")).withColumn("rank", F.row_number().over(best))
-              .filter(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score") for r in results]
-    return functools.reduce(DataFrame.unionByName, ranked)
+    return functools.reduce(DataFrame.unionByName, results)
