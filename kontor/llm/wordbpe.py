@@ -6,6 +6,7 @@ import functools
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kontor.llm.tokens import byte_letters
 
-LETTERS_PER_BLOCK = 2_000_000
+LETTERS_PER_BLOCK = 1_000_000
 CACHED_BYTES = 64
 LETTER, NUMBER, SPACE, OTHER = range(4)
 
@@ -79,7 +80,7 @@ class WordEncoder:
         self.last = library.model
         stored["model"]["end_of_word_suffix"] = None
         self.inner = Tokenizer.from_str(json.dumps(stored)).model
-        self.cached_ids = functools.lru_cache(500_000)(self.fragment_ids)
+        self.cached_ids = functools.lru_cache(300_000)(self.fragment_ids)
 
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         self.special_text = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
@@ -178,6 +179,13 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def blocks_of(rows: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
+    """Slices of whole rows with sizes of about ``LETTERS_PER_BLOCK`` in total."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // LETTERS_PER_BLOCK
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(rows)]
+    return (rows.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def encode_texts(text: Column, tokenizer: str) -> Column:
     """The token ids of whole texts as ``array<int>``, without added special tokens.
 
@@ -186,8 +194,11 @@ def encode_texts(text: Column, tokenizer: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        ids, counts = word_encoder(tokenizer).encode([t or "" for t in texts.to_pylist()])
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), ids)
+        encode = word_encoder(tokenizer).encode
+        ids, counts = zip(*(encode([t or "" for t in block.to_pylist()])
+                            for block in blocks_of(texts, pc.binary_length(texts))))
+        ends = np.cumsum([0, *np.concatenate(counts)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(ids))
 
     return encoded(text)
 
@@ -201,9 +212,13 @@ def decode_ids(ids: Column, tokenizer: str) -> Column:
     """
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        tokens = word_encoder(tokenizer).names.take(lists.flatten())
-        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens,
-                                                       mask=lists.is_null()), " ")
+        names = word_encoder(tokenizer).names
+
+        def joined(block: pa.Array) -> pa.Array:
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(block), 0).to_pylist()])
+            return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), names.take(block.flatten()),
+                                                           mask=block.is_null()), " ")
+
+        return pa.concat_arrays([joined(block) for block in blocks_of(lists, pc.list_value_length(lists))])
 
     return decoded(ids)
