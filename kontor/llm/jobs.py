@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,9 @@ def document_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret behind all surrogates: set ``spark.kontor.surrogateKey`` for a release."""
-    return spark.conf.get("spark.kontor.surrogateKey", "unreleased")
+    """The secret behind all surrogates: ``spark.kontor.surrogateKey``, which gives the same
+    surrogates in every run, or else a random one that is used once and not kept."""
+    return spark.conf.get("spark.kontor.surrogateKey", None) or secrets.token_hex(32)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

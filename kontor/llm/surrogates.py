@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable, Sequence
 
@@ -21,22 +22,25 @@ GIVEN_NAMES = {
               "Pierre", "Jean", "Louis", "Hans", "Karl", "Stefan", "James", "Robert", "David", "Hugo"),
              ("Иван", "Пётр", "Сергей", "Андрей", "Алексей", "Дмитрий", "Николай", "Павел")),
 }
-TITLES = {"female": "Mrs|Ms|Frau|Madame|Mme|Mlle|Señora|Sra|госпожа|г-жа",
-          "male": "Mr|Herr|Monsieur|Señor|Sr|господин|г-н"}
+TITLES = ("Mrs|Ms|Frau|Madame|Mme|Mlle|Señora|Sra|госпожа|г-жа|Mr|Herr|Monsieur|Señor|Sr|господин|г-н"
+          "|Dr|Prof|Professor")
 
+HEX_DIGITS = "0123456789abcdef"
 WORD = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
 SECRET = re.compile(r"""(?i)\b(?:token|secret|passw(?:or)?d|api[ _-]?key|access[ _-]?key|private[ _-]?key)\b"""
-                    r"""\s*[=:]\s*["']?(?P<value>[A-Za-z0-9+/_-]{12,}={0,2})""")
+                    r"""\s*[=:]\s*["']?(?P<value>(?<=["'])[^\s"']{6,}(?=["'])|[A-Za-z0-9+/_-]{12,}={0,2}"""
+                    r"""|(?=[A-Za-z_-]*\d)[A-Za-z0-9+/_-]{6,})""")
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}")
 ADDRESS = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
+HEX_ADDRESS = re.compile(r"(?<![\w:.])(?=[\da-fA-F:]*\d)(?:[\da-fA-F]{0,4}:){2,7}[\da-fA-F]{0,4}(?![\w:.]*[\w:])")
+ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)")
 NUMBER = re.compile(r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)")
 # Numbers in a row, with 13 digits or more from where it starts.
 NUMBERS = re.compile(r"(?<![\w.])(?=\d(?:[ -]?\d){12})\d++(?:[ -]\d++)*+")
 PHONE = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])"
-                   r"|(?<![\w.])\+\d(?:[ .-]?\d){7,13}(?![\w-])")
+                   r"|(?<![\w.])\+\d(?:[ .-]?\d){7,13}(?![\w-])|(?<![\w.])0\d(?:[ .-]\d\d){4}(?![\w-])")
 SOCIAL = re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
-PERSON = {gender: re.compile(rf"(?<!\w)(?:{titles})\.?[  ](?P<value>{WORD}(?: {WORD}){{0,2}})")
-          for gender, titles in TITLES.items()}
+PERSON = re.compile(rf"(?<!\w)(?:{TITLES})\.?[  ](?P<value>{WORD}(?: {WORD}){{0,2}})")
 # Endings that carry the gender of a family name stay as they are.
 GENDERED_END = re.compile(r"(?:ова|ева|ина|ская|ов|ев|ин|ский)$")
 
@@ -120,7 +124,7 @@ class Surrogates:
         return new.upper() if value.isupper() else new
 
     def secret(self, value: str) -> str:
-        for digits in ("0123456789abcdef", "0123456789ABCDEF"):
+        for digits in (HEX_DIGITS, HEX_DIGITS.upper()):
             if all(c in digits for c in value):
                 return self.text(value, "secret", lambda c: digits)
         return self.text(value, "secret")
@@ -130,6 +134,17 @@ class Surrogates:
         number = self._cycle(int.from_bytes(bytes(parts), "big"), 2**32, "address")
         return ".".join(map(str, number.to_bytes(4, "big")))
 
+    def hex_address(self, value: str) -> str:
+        """Every digit changes, the groups stay."""
+        return self.text(value, "hex address", lambda c: next((d for d in (HEX_DIGITS, HEX_DIGITS.upper()) if c in d), c))
+
+    def account(self, value: str) -> str:
+        """Country and format stay, and the check digits fit the new number."""
+        letters = value.replace(" ", "")
+        new = self.text(letters[4:], "account", lambda c: "0123456789" if c.isdigit() else _alphabet(c))
+        left = iter(f"{letters[:2]}{98 - account_remainder(letters[:2] + '00' + new):02}{new}")
+        return "".join(c if c == " " else next(left) for c in value)
+
     def card(self, value: str) -> str:
         """The first digit stays and the last one is the check digit of the others."""
         digits = re.sub(r"\D", "", value)
@@ -137,17 +152,19 @@ class Surrogates:
         return _in_format(value, new + str(-luhn_sum(new + "0") % 10))
 
     def phone(self, value: str) -> str:
-        """All digits after the country code change, however the number is written."""
-        code = re.match(r"\+\d{1,3}(?=\D)|\+\d|", value)[0]
-        digits = re.sub(r"\D", "", value[len(code):])
-        return code + _in_format(value[len(code):], self.text(digits, "phone"))
+        """All digits after the country code or a first 0 change, however the number is written."""
+        code = re.match(r"\+\d{1,3}(?=\D)|\+\d|0|", value)[0]
+        new = self.text(re.sub(r"\D", "", value[len(code):]), "phone")
+        while not code and new[0] == "0":  # would be taken for a number with a first 0
+            new = self.text(new, "phone")
+        return code + _in_format(value[len(code):], new)
 
     def social(self, value: str) -> str:
         return self.text(value, "social")
 
-    def name(self, word: str, gender: str) -> str:
+    def person(self, word: str) -> str:
         """One word of a person's name; a known given name gives one of the same gender."""
-        for names in GIVEN_NAMES[gender]:
+        for names in (names for lists in GIVEN_NAMES.values() for names in lists):
             if word in names:
                 return names[self._cycle(names.index(word), len(names), "given", names[0])]
         end = GENDERED_END.search(word)
@@ -164,6 +181,19 @@ def luhn_sum(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits)))
 
 
+def account_remainder(account: str) -> int:
+    """An account number modulo 97, with its country and check digits last and letters as
+    numbers from 10 on; 1 when it is valid."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def _is_hex_address(value: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(value))
+    except ValueError:
+        return False
+
+
 def _in_format(value: str, digits: str) -> str:
     left = iter(digits)
     return re.sub(r"\d", lambda _: next(left), value)
@@ -216,6 +246,9 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     if re.search(r"\d", text):
         found += [(*m.span(), "address") for m in ADDRESS.finditer(text)
                   if all(int(p) < 256 and (p == "0" or p[0] != "0") for p in m[0].split("."))]
+        found += [(*m.span(), "hex_address") for m in HEX_ADDRESS.finditer(text) if _is_hex_address(m[0])]
+        found += [(*m.span(), "account") for m in ACCOUNT.finditer(text)
+                  if account_remainder(m[0].replace(" ", "")) == 1]
         cards = find_cards(text)
         found += [(*span, "card") for span in cards]
         # Letters in place of the cards keep other numbers from reaching into them.
@@ -224,16 +257,15 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         found += [(*m.span(), "card") for m in NUMBER.finditer(rest) if _is_card(m[0])]
         found += [(*m.span(), "phone") for m in PHONE.finditer(rest)]
         found += [(*m.span(), "social") for m in SOCIAL.finditer(rest)]
-    for gender, pattern in PERSON.items():
-        words = set()
-        for match in pattern.finditer(text):
-            for word in re.finditer(WORD, match["value"]):
-                if not word[0][0].isupper():
-                    break
-                words.add(word[0])
-        if words:  # later mentions without a title are the same person
-            each = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(words)))})(?!\w)")
-            found += [(*m.span(), gender) for m in each.finditer(text)]
+    words = set()
+    for match in PERSON.finditer(text):
+        for word in re.finditer(WORD, match["value"]):
+            if not word[0][0].isupper():
+                break
+            words.add(word[0])
+    if words:  # later mentions without a title are the same person
+        each = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(words)))})(?!\w)")
+        found += [(*m.span(), "person") for m in each.finditer(text)]
     kept, end = [], 0
     for span in sorted(found, key=lambda s: (s[0], -s[1])):
         if span[0] >= end:
@@ -246,10 +278,8 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[str]]
     """The text with its personal data replaced, and the kinds replaced, in order."""
     parts, kinds, end = [], [], 0
     for start, stop, kind in find_entities(text):
-        value = text[start:stop]
-        new = (surrogates.name(value, kind) if kind in GIVEN_NAMES else getattr(surrogates, kind)(value))
-        parts += [text[end:start], new]
-        kinds.append("person" if kind in GIVEN_NAMES else kind)
+        parts += [text[end:start], getattr(surrogates, kind)(text[start:stop])]
+        kinds.append(kind)
         end = stop
     return "".join([*parts, text[end:]]), kinds
 
@@ -258,8 +288,8 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text",
                     result: str | None = None) -> DataFrame:
     """``docs`` with the personal data of ``text`` replaced.
 
-    E-mail and IP addresses, phone, card and social security numbers, secrets after a
-    keyword, and names after a title get surrogates that depend on ``key`` and the value
+    E-mail and IP addresses, phone, card, bank account and social security numbers, secrets
+    after a keyword, and names after a title get surrogates that depend on ``key`` and the value
     only: the same person or number has the same surrogate in all documents, different
     ones stay different, and format, script, gender and check digits are kept. No table of
     values exists, so nothing is shuffled and a lost task can run again on its own.

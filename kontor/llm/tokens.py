@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 
 import numpy as np
 
@@ -12,6 +13,8 @@ import numpy as np
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
+LONG_GAP = 10_000
+
 
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in the file: printable bytes stand
@@ -24,8 +27,9 @@ def byte_letters() -> dict[str, int]:
 class TextEncoder:
     """Encodes texts without adding special tokens.
 
-    The vocabulary runs in ``tiktoken``, which is several times faster; texts that hold
-    the string of a special token go through ``tokenizers``, which maps it to its id.
+    The vocabulary runs in ``tiktoken``, which is several times faster. Texts that hold the
+    string of a special token go through ``tokenizers``, which maps it to its id, and so do
+    texts with very long runs of white space, which overflow the other's stack.
     """
 
     def __init__(self, path: str) -> None:
@@ -42,9 +46,10 @@ class TextEncoder:
         self.plain = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN,
                                        mergeable_ranks=ranks, special_tokens={})
         self.full = Tokenizer.from_file(path)
+        self.long_gap = re.compile(r"\s{%d}" % LONG_GAP)
 
     def encode(self, text: str) -> np.ndarray:
-        if any(s in text for s in self.special):
+        if any(s in text for s in self.special) or self.long_gap.search(text):
             return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
         return np.array(self.plain.encode_ordinary(text), "<u4")
 

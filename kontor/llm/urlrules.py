@@ -31,6 +31,11 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def url_query(url: Column) -> Column:
+    """The query string with its ``?``, or an empty text."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] = RULES) -> Column:
     """The longest rule that fits, as a struct (rule, verdict); null when none does."""
     found = F.lit(None).cast("struct<rule: string, verdict: string>")
@@ -42,15 +47,16 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
 
 
 def address(url: Column) -> Column:
-    """What makes two urls one address: host and path, without scheme, query, fragment,
-    ``www.`` or ``m.``, a closing slash or ``.html``. Null without a host."""
+    """What makes two urls one address: host, path and query, without scheme, fragment,
+    ``www.`` or ``m.``, and a closing slash or ``.html`` of the path. Null without a host."""
     host = F.regexp_replace(url_host(url), r"^(?:www|m)\.", "")
-    return F.when(host != "", F.concat(host, F.regexp_replace(url_path(url), r"(?:/|\.html?)$", "")))
+    return F.when(host != "", F.concat(
+        host, F.regexp_replace(url_path(url), r"(?:/|\.html?)$", ""), url_query(url)))
 
 
 def absolute_url(target: Column, url: Column) -> Column:
     """Where a link to ``target`` in the page at ``url`` leads, with ``.`` and ``..`` resolved
-    and without query and fragment; null for links such as ``mailto:``."""
+    and without fragment; null for links such as ``mailto:``."""
     origin = F.regexp_extract(url, r"^([^/]*://[^/?#]*)", 1)
     folder = F.concat(F.lit("/"), F.regexp_extract(url_path(url), r"(?s)^/(.*/)?", 1))
     full = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
@@ -63,13 +69,13 @@ def absolute_url(target: Column, url: Column) -> Column:
     walked = F.aggregate(steps, F.array().cast("array<string>"), lambda path, step: (
         F.when(step == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(1))))
         .when(step == ".", path).otherwise(F.concat(path, F.array(step)))))
-    return F.concat(F.regexp_extract(full, r"^([^/]*://[^/?#]*)", 1), F.array_join(walked, "/"))
+    return F.concat(F.regexp_extract(full, r"^([^/]*://[^/?#]*)", 1), F.array_join(walked, "/"), url_query(full))
 
 
 def alias_links(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """Edges (a, b) between addresses, and the full url of b as ``target``: canonical links
-    and refresh redirects in the page."""
-    source, text = F.col(f"`{url}`"), F.col(f"`{page}`")
+    and refresh redirects in the page, but for those in its comments."""
+    source, text = F.col(f"`{url}`"), F.regexp_replace(F.col(f"`{page}`"), r"(?s)<!--.*?(?:-->|\z)", "")
     targets = F.array(*[F.nullif(F.regexp_extract(text, p, 1), F.lit("")) for p in (CANONICAL, REFRESH)])
     links = pages.select(source.alias("url"), F.explode(targets).alias("target")).filter("target is not null")
     full = links.select("url", absolute_url(F.col("target"), F.col("url")).alias("target"))

@@ -54,6 +54,13 @@ def test_quality_counts(docs, spark):
     assert quality.drop_low_quality(empty(spark)).count() == 0
 
 
+def test_texts_in_unlisted_languages_need_no_stop_words(spark):
+    text = " ".join(f"слово{i} и{i}" for i in range(60))
+    rows = [(i, text, lang) for i, lang in enumerate(["ru", "en", None, "pl", "de"])]
+    kept = quality.drop_low_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [r.lang for r in kept.orderBy("doc_id").collect()] == ["ru", None, "pl"]
+
+
 def linked(a: str | None, b: str | None) -> bool:
     sets = []
     for text in (a, b):
@@ -197,6 +204,31 @@ def test_cards_beside_other_numbers(card, around):
     assert ("phone" in kinds) == ("+" in around)
 
 
+@pytest.mark.parametrize("kind, text", [
+    # Invented personal data.
+    ("hex_address", "at 2001:db8:0:1::ff00:42 now"), ("hex_address", "from fe80::1, again"),
+    ("secret", 'password = "hunter2x"'), ("secret", "passwd: hunter2"), ("secret", "token='a,b;c!'"),
+    ("phone", "call 06 12 34 56 78."), ("account", "IBAN DE89 3704 0044 0532 0130 00"),
+    ("account", "GB82WEST12345698765432"), ("person", "ask Dr. Weber")])
+def test_each_kind_is_replaced(kind, text):
+    new, kinds = surrogates.replace_entities(text, surrogates.Surrogates("key"))
+    assert kinds == [kind] and new != text and len(new) == len(text)
+    assert surrogates.find_entities(new) and surrogates.find_entities(new)[0][2] == kind
+
+
+@pytest.mark.parametrize("text", ["at 12:30:45", "std::sort a::b", "password: unknown", "Token: see below", "x : : y"])
+def test_other_text_is_left_alone(text):
+    assert surrogates.replace_entities(text, surrogates.Surrogates("key")) == (text, [])
+
+
+def test_names_stay_distinct_whatever_the_title():
+    keyed = surrogates.Surrogates("key")
+    words = [n for lists in surrogates.GIVEN_NAMES.values() for names in lists for n in names]
+    words += ["".join(w) for w in itertools.product("KLMN", "aeiou", "bcdfg", "aeiou")]
+    assert len({keyed.person(w) for w in words}) == len(set(words))
+    assert keyed.person("Anna") in surrogates.GIVEN_NAMES["female"][0]
+
+
 def test_small_numbers_are_no_card():
     row = " ".join(str(10 + i * 37 % 90) for i in range(400))
     assert surrogates.find_cards(row) == []
@@ -298,7 +330,7 @@ def test_url_rules_reach_pages_by_links_alone(spark):
     rows = [(1, "https://a.net/p", canonical.format("http://b.com/de/x")),
             (2, "https://c.net/p", refresh.format("http://b.com/en/../de/x")),
             (3, "https://d.net/p/1?q=/", canonical.format("2")), (4, "https://d.net/p/2", canonical.format("//b.com/de/y")),
-            (5, "https://d.net/q/r/", canonical.format("../../p/./1")), (6, "https://d.net", canonical.format("p/1")),
+            (5, "https://d.net/q/r/", canonical.format("../../p/./1?q=/")), (6, "https://d.net", canonical.format("p/1?q=/#t")),
             (7, "https://e.net/p", canonical.format("http://b.com/en/x")), (8, "https://f.net/p", canonical.format("?b=1")),
             (9, "https://g.net/p", canonical.format("mailto:x@b.com/de/")), (10, "https://b.com/p", canonical.format("de/z"))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
@@ -306,6 +338,56 @@ def test_url_rules_reach_pages_by_links_alone(spark):
     assert sorted(r.page_id for r in found) == [1, 2, 3, 4, 5, 6, 10]
 
 
+def test_url_rules_spare_pages_that_no_link_connects(spark):
+    canonical = '<link rel="canonical" href="{}">'
+    rows = [(1, "https://a.net/view?id=1", canonical.format("http://b.com/de/x")), (2, "https://a.net/view?id=2", None),
+            (3, "https://a.net/view", None), (4, "https://c.net/p", f"<!-- {canonical.format('http://b.com/de/x')} -->"),
+            (5, "https://d.net/p", f"<!-- {canonical.format('http://b.com/de/x')}"),
+            (6, "https://e.net/p", "<!-- a --> " + canonical.format("https://a.net/view?id=1") + "<!-- b -->")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = urlrules.judge_urls(pages, urlrules.alias_links(pages)).filter("verdict = 'block'").collect()
+    assert sorted(r.page_id for r in found) == [1, 6]
+
+
+def test_url_verdicts_on_a_random_link_graph(spark):
+    """Against a plain search from every page over links in both directions."""
+    rng, verdicts = np.random.default_rng(3), {0: "block", 1: "allow"}
+    urls = [f"http://{('b.com/de/', 'b.com/fr/')[i % 40]}{i}" if i % 40 < 2 else f"http://s{i % 7}.net/{i}" for i in range(400)]
+    links = [(int(a), int(b)) for a, b in rng.integers(0, 400, (230, 2))]
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)] + [
+        (i, urls[a], f'<link rel="canonical" href="{urls[b]}">') for i, (a, b) in enumerate(links, 400)],
+        "page_id long, url string, html string")
+    near = collections.defaultdict(set)
+    for a, b in links:
+        near[a].add(b), near[b].add(a)
+
+    def verdict(page):
+        if page % 40 in verdicts:
+            return verdicts[page % 40]
+        seen, left = {page}, [page]
+        while left:
+            fresh = near[left.pop()] - seen
+            seen |= fresh
+            left += fresh
+        return min((verdicts[p % 40] for p in seen if p % 40 in verdicts), default="allow")
+
+    found = {r.page_id: r.verdict for r in urlrules.judge_urls(pages, urlrules.alias_links(pages)).collect()}
+    assert found == {i: verdict(i if i < 400 else links[i - 400][0]) for i in range(len(found))}
+    assert set(found.values()) == {"block", "allow"}
+
+
+def test_corpus_keeps_every_good_document(spark, tmp_path):
+    """Texts in a language without stop words, and with a very long run of blanks."""
+    words = np.random.default_rng(9).integers(0, 9999, 400)
+    russian, english = " ".join(f"слово{w}" for w in words), prose(91, 400)
+    rows = [(0, russian, "ru"), (1, english + " " * 1_000_001 + "end", "en"), (2, prose(92, 300), None)]
+    docs = spark.createDataFrame([(i, t, lang, "s", len(t)) for i, t, lang in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {0, 1, 2}
+
+
 def test_fixity_audit(spark):
     rows = [("f", i * 70_000, f"record {i}") for i in range(200)] + [("g", 0, "x"), ("g", None, "y"), (None, 5, None)]
     schema = "file string, offset long, payload string"
