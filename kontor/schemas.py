@@ -132,6 +132,9 @@ CLOSE_COLUMNS = [
 ]
 CLOSE = T.StructType([BALANCE[name] for name in CLOSE_COLUMNS])
 
+# The increments of one account and month.
+DELTA = T.StructType([BALANCE[name] for name in CLOSE_COLUMNS if name in MOVEMENT_KEY or name in BALANCE_MEASURE_TYPES])
+
 CHART_ATTRIBUTES = ["subject_id", "subject_name", "subject_full_name", "subject_category",
                     "lending_direction", "subject_parent_code"]
 

@@ -3,9 +3,14 @@
 The store is a folder. ``tables/batch_id=<n>`` holds the whole balance table as it stood
 before batch n, written every ``TABLE_EVERY`` batches, and ``changes/batch_id=<n>`` holds
 all rows, after batch n, of the accounts that the batch touched. The current table is each
-account's rows from its latest batch since the last whole table. A batch reads only what
-earlier batches wrote and overwrites its own folders, so a batch that runs again after a
-stop changes nothing, and no batch reads more than ``TABLE_EVERY`` earlier ones.
+account's rows from its latest batch since the last whole table. Both are split into
+buckets of accounts, and a batch reads the buckets of its own accounts only.
+``marks/batch_id=<n>`` holds the greatest sequence id after batch n and the number of
+buckets.
+
+A batch reads only what earlier batches wrote and overwrites its own folders, so a batch
+that runs again after a stop changes nothing, and no batch reads more than ``TABLE_EVERY``
+earlier ones.
 """
 
 from __future__ import annotations
@@ -23,19 +28,34 @@ from kontor.streaming.common import interval_start, path_exists, read_batches, r
 from kontor.streaming.ledger import KEY, first_deliveries
 
 TABLE_EVERY = 20
+STORED = T.StructType([*S.BALANCE.fields, T.StructField("bucket", T.IntegerType())])
 
 
-def open_store(store: str, balances: DataFrame) -> None:
-    """Start a store from a balance table; a store that has one already is left as it is."""
-    if not path_exists(balances.sparkSession, f"{store}/tables/batch_id=0/_SUCCESS"):
-        write_batch(L.latest_stored(balances), store, "tables", 0)
+def with_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """Rows with the bucket of their account, by a hash of its key."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*S.ACCOUNT_KEY), F.lit(buckets)).cast("int"))
 
 
-def _table_after(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
+def open_store(store: str, balances: DataFrame, buckets: int = 16) -> None:
+    """Start a store from a balance table; a store that has one already is left as it is.
+
+    ``buckets`` stays as it is for the life of the store. Choose it so that a bucket of the
+    whole table is a file of about 128 MB.
+    """
+    spark = balances.sparkSession
+    if not path_exists(spark, f"{store}/marks/batch_id=-1/_SUCCESS"):
+        write_batch(with_buckets(L.latest_stored(balances), buckets), store, "tables", 0, by="bucket")
+        last = F.coalesce(F.max("sequence_id"), F.lit(0)).alias("last_id")
+        write_batch(balances.agg(last).withColumn("buckets", F.lit(buckets)), store, "marks", -1)
+
+
+def table_after(spark: SparkSession, store: str, batch_id: int, buckets: list[int] | None = None) -> DataFrame:
+    """The balance table after a batch, or the given buckets of it."""
     start = max(batch_id, 0) // TABLE_EVERY * TABLE_EVERY
-    table = spark.read.schema(S.BALANCE).parquet(f"{store}/tables/batch_id={start}")
-    changes = (read_batches(spark, store, "changes", S.BALANCE)
-               .filter(F.col("batch_id").between(start, batch_id)))
+    wanted = F.lit(True) if buckets is None else F.col("bucket").isin(buckets)
+    table = spark.read.schema(STORED).parquet(f"{store}/tables/batch_id={start}").filter(wanted)
+    changes = (read_batches(spark, store, "changes", STORED)
+               .filter(F.col("batch_id").between(start, batch_id) & wanted))
     latest = changes.groupBy(*S.ACCOUNT_KEY).agg(F.max("batch_id").alias("batch_id"))
     return (table.join(latest, S.ACCOUNT_KEY, "left_anti").select(*S.BALANCE_COLUMNS)
             .unionByName(changes.join(latest, [*S.ACCOUNT_KEY, "batch_id"], "left_semi")
@@ -45,7 +65,12 @@ def _table_after(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
 def current_balances(spark: SparkSession, store: str) -> DataFrame:
     """The balance table after the latest batch."""
     last = read_batches(spark, store, "changes", S.BALANCE).agg(F.max("batch_id")).first()[0]
-    return _table_after(spark, store, -1 if last is None else last)
+    return table_after(spark, store, -1 if last is None else last)
+
+
+def read_changes(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
+    """All rows, after a batch, of the accounts that it touched."""
+    return spark.read.schema(STORED).parquet(f"{store}/changes/batch_id={batch_id}").select(*S.BALANCE_COLUMNS)
 
 
 def _fresh_postings(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
@@ -55,6 +80,22 @@ def _fresh_postings(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     return first_deliveries(named, out, batch_id, M.ORIGIN)
 
 
+def _land_movements(spark: SparkSession, batch: DataFrame, out: str, batch_id: int, chart: DataFrame,
+                    as_of: int) -> DataFrame:
+    """Decode a batch of posting messages, write what cannot be decoded or posted with its
+    reason, and return the batch's movements."""
+    fresh = _fresh_postings(batch, out, batch_id)
+    decoded = M.decode_postings(fresh.select("message.*")).persist()
+    write_batch(decoded.filter("reason IS NOT NULL").select(*KEY, "value", "reason"), out, "rejects", batch_id)
+    # Stored and read again, which also keeps later plans free of the decoding.
+    write_batch(L.period_movements(decoded.filter("reason IS NULL")), out, "movements", batch_id)
+    decoded.unpersist()
+    fresh.unpersist()
+    movements = spark.read.schema(S.MOVEMENT).parquet(f"{out}/movements/batch_id={batch_id}")
+    write_batch(L.movement_rejects(movements, chart, as_of), out, "rejected_movements", batch_id)
+    return movements
+
+
 def keep_balances(stream: DataFrame, store: str, subjects: DataFrame, as_of: int, checkpoint: str,
                   publish: Callable[[DataFrame, int], None] | None = None, **trigger):
     """Apply every batch of posting messages to the balance table in ``store``.
@@ -70,29 +111,53 @@ def keep_balances(stream: DataFrame, store: str, subjects: DataFrame, as_of: int
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = subjects.sparkSession  # a batch's own session plans without adaptive execution
-        fresh = _fresh_postings(batch, store, batch_id)
-        decoded = M.decode_postings(fresh.select("message.*")).persist()
-        write_batch(decoded.filter("reason IS NOT NULL").select(*KEY, "value", "reason"),
-                    store, "rejects", batch_id)
-        # Stored and read again, which also keeps the plans below free of the decoding.
-        write_batch(L.period_movements(decoded.filter("reason IS NULL")), store, "movements", batch_id)
-        decoded.unpersist()
-        fresh.unpersist()
-        movements = spark.read.schema(S.MOVEMENT).parquet(f"{store}/movements/batch_id={batch_id}")
-        write_batch(L.movement_rejects(movements, chart, as_of), store, "rejected_movements", batch_id)
+        movements = _land_movements(spark, batch, store, batch_id, chart, as_of)
+        mark = spark.read.parquet(f"{store}/marks/batch_id={batch_id - 1}").first()
         if batch_id and batch_id % TABLE_EVERY == 0:
-            write_batch(_table_after(spark, store, batch_id - 1), store, "tables", batch_id)
-            current = spark.read.schema(S.BALANCE).parquet(f"{store}/tables/batch_id={batch_id}")
-        else:
-            current = _table_after(spark, store, batch_id - 1)
+            whole = table_after(spark, store, batch_id - 1)
+            write_batch(with_buckets(whole, mark.buckets), store, "tables", batch_id, by="bucket")
+        accepted = L.accepted_movements(movements, chart, as_of).select(*S.MOVEMENT_KEY, *S.MOVEMENT_COLUMNS)
+        touched = [r[0] for r in with_buckets(accepted, mark.buckets).select("bucket").distinct().collect()]
+        changed = L.restate_accounts(table_after(spark, store, batch_id - 1, touched), accepted, chart, as_of, mark.last_id)
+        write_batch(with_buckets(changed, mark.buckets), store, "changes", batch_id, by="bucket")
+        last = read_changes(spark, store, batch_id).agg(F.max("sequence_id")).first()[0]
+        write_batch(spark.createDataFrame([(max(last or 0, mark.last_id), mark.buckets)], "last_id long, buckets int"),
+                    store, "marks", batch_id)
+        if publish is not None:
+            publish(read_changes(spark, store, batch_id), batch_id)
+
+    return run_batches(stream, step, checkpoint, **trigger)
+
+
+# ------------------------------------------------------------------ increments
+
+def keep_deltas(stream: DataFrame, out: str, subjects: DataFrame, as_of: int, checkpoint: str,
+                publish: Callable[[DataFrame, int], None] | None = None, **trigger):
+    """Store the increments that every batch of posting messages makes to monthly balances,
+    under ``out/deltas``, without reading the balance table.
+
+    Rejects are written as in ``keep_balances``. ``publish(deltas, batch_id)`` may add them
+    to balances kept elsewhere; a batch that runs again publishes the same increments under
+    the same number, so that a receiver can leave out numbers that it has seen.
+    """
+    chart = L.chart_rows(subjects)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = subjects.sparkSession
+        movements = _land_movements(spark, batch, out, batch_id, chart, as_of)
         accepted = L.accepted_movements(movements, chart, as_of).select(*S.MOVEMENT_KEY, *S.MOVEMENT_COLUMNS)
-        write_batch(L.restate_accounts(current, accepted, chart, as_of), store, "changes", batch_id)
+        write_batch(L.balance_deltas(accepted, as_of), out, "deltas", batch_id)
         if publish is not None:
-            publish(spark.read.schema(S.BALANCE).parquet(f"{store}/changes/batch_id={batch_id}"), batch_id)
+            publish(spark.read.schema(S.DELTA).parquet(f"{out}/deltas/batch_id={batch_id}"), batch_id)
 
     return run_batches(stream, step, checkpoint, **trigger)
 
 
+def stored_deltas(spark: SparkSession, out: str) -> DataFrame:
+    """The increments of all batches together, one row per account and month."""
+    return L.merge_deltas(read_batches(spark, out, "deltas", S.DELTA))
+
+
 # ------------------------------------------------------------------ movements by time
 
 TIMED_MOVEMENT = T.StructType([T.StructField("batch_start", T.TimestampType()), *S.MOVEMENT.fields])

@@ -69,9 +69,11 @@ def run_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpo
     return writer.trigger(processingTime=processing_time or "1 second").start()
 
 
-def write_batch(df: DataFrame, root: str, part: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``root/part/batch_id=<n>`` (idempotent)."""
-    df.write.mode("overwrite").parquet(f"{root}/{part}/batch_id={batch_id}")
+def write_batch(df: DataFrame, root: str, part: str, batch_id: int, by: str | None = None) -> None:
+    """Write one micro-batch's rows under ``root/part/batch_id=<n>`` (idempotent), with a
+    folder and one file for each value of column ``by``."""
+    writer = (df.repartition(by) if by else df).write.mode("overwrite")
+    (writer.partitionBy(by) if by else writer).parquet(f"{root}/{part}/batch_id={batch_id}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
