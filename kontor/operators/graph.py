@@ -45,30 +45,23 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     return ranks
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (src, dst) pairs joined by a path of one or more edges.
 
     Semi-naive evaluation: each round extends only the pairs found in the previous
     round by one edge and keeps those not seen before, until none are new. Cycles
-    end the loop because a pair is never added twice.
+    end the loop because a pair is never added twice. Each round's pairs are stored
+    once and never written again.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     links = (edges.select(F.col("src").alias("mid"), F.col("dst").alias("next")).distinct()
              .repartition("mid").persist(StorageLevel.MEMORY_AND_DISK))
-    closure = edges.select("src", "dst").distinct().checkpoint(eager=True)
-    frontier = closure
-    rounds = 0
-    while True:
+    closure = frontier = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    while not frontier.isEmpty():
         step = (frontier.join(links, frontier["dst"] == links["mid"])
                 .select("src", F.col("next").alias("dst")).distinct())
-        fresh = step.join(closure, ["src", "dst"], "left_anti").checkpoint(eager=True)
-        if fresh.isEmpty():
-            break
-        closure = closure.unionByName(fresh).checkpoint(eager=True)
-        frontier = fresh
-        rounds += 1
-        if max_rounds is not None and rounds >= max_rounds:
-            break
+        frontier = step.join(closure, ["src", "dst"], "left_anti").checkpoint(eager=True)
+        closure = closure.unionByName(frontier)
     links.unpersist()
     return closure

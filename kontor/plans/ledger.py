@@ -256,7 +256,8 @@ def account_statement(spark: SparkSession, d: str) -> DataFrame:
     """Every journal line of every account in order, with the balance after it.
 
     Debits count up and credits down, from the account's opening balance. Lines of
-    sub-accounts stay with those.
+    sub-accounts stay with those. Lines are sorted and summed within a month of an account,
+    on top of the sums of its earlier months, so a busy account spreads over its months.
     """
     side = F.col("voucher_direction")
     amount = F.coalesce("subject_amount", F.lit(0)).cast("decimal(16,2)")
@@ -269,13 +270,19 @@ def account_statement(spark: SparkSession, d: str) -> DataFrame:
     signed = F.coalesce("initial_amount", F.lit(0)) * F.when(F.col("lending_direction") == 1, 1).otherwise(-1)
     openings = (read_table(spark, d, "subjects").groupBy("company_id", "subject_code")
                 .agg(F.max_by(signed, "subject_id").cast("decimal(16,2)").alias("opening")))
-    account = Window.partitionBy("company_id", "subject_code").orderBy(
-        "account_period", "voucher_time", "voucher_items_id")
-    so_far = account.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    moved = F.sum(F.col("debit_amount") - F.col("credit_amount")).over(so_far)
-    return (lines.join(openings, ["company_id", "subject_code"], "left")
-            .withColumn("line_no", F.row_number().over(account).cast("long"))
-            .withColumn("balance", (F.coalesce("opening", none) + moved).cast("decimal(26,2)"))
+    change = F.col("debit_amount") - F.col("credit_amount")
+    month = ["company_id", "subject_code", "account_period"]
+    earlier = (Window.partitionBy("company_id", "subject_code").orderBy("account_period")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    months = (lines.groupBy(*month).agg(F.count("*").alias("n"), F.sum(change).alias("change"))
+              .join(openings, ["company_id", "subject_code"], "left")
+              .select(*month, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"),
+                      (F.coalesce("opening", none) + F.coalesce(F.sum("change").over(earlier), none)).alias("before")))
+    in_month = Window.partitionBy(*month).orderBy("voucher_time", "voucher_items_id")
+    so_far = in_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (lines.join(months, month)
+            .withColumn("line_no", F.col("lines_before") + F.row_number().over(in_month))
+            .withColumn("balance", (F.col("before") + F.sum(change).over(so_far)).cast("decimal(26,2)"))
             .select("company_id", "subject_code", "line_no", "account_period", "voucher_time", "voucher_id",
                     "voucher_items_id", "voucher_abstract", "debit_amount", "credit_amount", "balance"))
 

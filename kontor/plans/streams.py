@@ -8,12 +8,14 @@ root; running a job again with the same folder resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kontor.session import read_table, work_dir
 from kontor.streaming import clicks as C
 from kontor.streaming import offsets as O
 from kontor.streaming import sessions as SS
 from kontor.streaming import words as W
+from kontor.streaming.archive import archive_messages, archived_messages
 from kontor.streaming.common import table_stream
 
 BLOCKED_WORDS = ["a", "b", "c"]
@@ -269,3 +271,23 @@ v AS (
 SELECT date_trunc('second', arrived_at) AS batch_start, view_id, user_id, name
 FROM v JOIN known_users USING (user_id)
 """
+
+
+def stream_resume(spark: SparkSession, d: str) -> DataFrame:
+    """The voucher topic archived in two runs, of which the second has no checkpoint.
+
+    The first run reaches the middle offset of every partition; the second goes on from the
+    offsets stored with the archive.
+    """
+    root, _ = _dirs(spark, "stream_resume")
+    topic = table_stream(spark, d, "voucher_messages")
+    middle = read_table(spark, d, "voucher_messages").agg(F.floor(F.avg("offset"))).first()[0] or 0
+    archive_messages(topic.filter(F.col("offset") <= middle), f"{root}/archive", f"{root}/first-checkpoint")
+    archive_messages(topic, f"{root}/archive", f"{root}/second-checkpoint")
+    return archived_messages(spark, f"{root}/archive")
+
+
+STREAM_RESUME_SQL = """
+SELECT topic, "partition", "offset", any_value("timestamp"), any_value(key), any_value(value)
+FROM voucher_messages GROUP BY ALL
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from kontor.session import table_path
 
 MICROS = 1_000_000
+WINDOWS_PER_BLOCK = 4096
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -89,15 +90,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
-def read_batches(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch outputs of ``part`` with their ``batch_id`` (empty if none ran)."""
+def read_batches(spark: SparkSession, root: str, part: str, schema: T.StructType,
+                 numbered: str = "batch_id") -> DataFrame:
+    """All micro-batch outputs of ``part`` with their number, ``batch_id`` (empty if none ran)."""
     path = f"{root}/{part}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], T.StructType(
-            schema.fields + [T.StructField("batch_id", T.LongType())]))
+            schema.fields + [T.StructField(numbered, T.LongType())]))
     df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields],
-                     F.col("batch_id").cast("long"))
+                     F.col(numbered).cast("long"))
 
 
 # ------------------------------------------------------------------ event-time helpers
@@ -149,9 +151,11 @@ def sliding_sums(panes: DataFrame, keys: list[str], pane: str, measures: list[st
     A sweep instead of spreading every pane over all its windows: each pane adds its
     measures at the first window index that contains it and removes them after the
     last; window indexes are the union of those ranges per key; a running sum over the
-    key's events gives each window's totals. Work per key is bounded by the windows in
-    its time span, so a very frequent key costs no more than a rare one that is always
-    present, and no row is generated for a window that does not appear in the output.
+    key's events gives each window's totals. No row is generated for a window that does
+    not appear in the output.
+
+    Ranges are cut at every ``WINDOWS_PER_BLOCK``-th index, and each block of a key is swept
+    by itself, so the windows of a very frequent key spread over as many tasks as it has blocks.
     """
     g, w, s = (int(round(x * MICROS)) for x in (pane_seconds(size, slide), size, slide))
     merged = panes.groupBy(*keys, pane).agg(*[F.sum(m).alias(m) for m in measures])
@@ -159,6 +163,11 @@ def sliding_sums(panes: DataFrame, keys: list[str], pane: str, measures: list[st
     ranged = merged.select(*keys, *measures,
                            F.ceil((p + F.lit(g - w)) / F.lit(s)).cast("long").alias("_kf"),
                            F.floor(p / F.lit(s)).cast("long").alias("_kl"))
+    block = F.lit(WINDOWS_PER_BLOCK)
+    ranged = ranged.withColumn("_block", F.explode(F.sequence(F.floor(F.col("_kf") / block), F.floor(F.col("_kl") / block))))
+    ranged = ranged.withColumns({"_kf": F.greatest("_kf", F.col("_block") * block),
+                                 "_kl": F.least("_kl", (F.col("_block") + 1) * block - 1)})
+    out, keys = keys, [*keys, "_block"]
     plus = ranged.select(*keys, F.col("_kf").alias("_k"), *[F.col(m) for m in measures])
     minus = ranged.select(*keys, (F.col("_kl") + 1).alias("_k"), *[(-F.col(m)).alias(m) for m in measures])
     events = (plus.unionByName(minus).groupBy(*keys, "_k")
@@ -180,4 +189,4 @@ def sliding_sums(panes: DataFrame, keys: list[str], pane: str, measures: list[st
     return swept.filter(F.col("_is_window") == 1).select(
         F.timestamp_micros(F.col("_k") * F.lit(s)).alias("window_start"),
         F.timestamp_micros(F.col("_k") * F.lit(s) + F.lit(w)).alias("window_end"),
-        *keys, *[F.col(m).cast("long").alias(m) for m in measures])
+        *out, *[F.col(m).cast("long").alias(m) for m in measures])

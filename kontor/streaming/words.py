@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from kontor.functions.text import space_tokens
 from kontor.streaming.common import (
-    interval_start, pane_seconds, read_batches, run_batches, sliding_sums, write_batch)
+    interval_start, pane_seconds, path_exists, read_batches, run_batches, sliding_sums, write_batch)
 
+SNAPSHOT_EVERY = 20
 COUNT_SCHEMA = T.StructType([T.StructField("batch_start", T.TimestampType()),
                              T.StructField("word", T.StringType()),
                              T.StructField("count", T.LongType())])
@@ -47,9 +48,12 @@ def run_interval_word_count(stream: DataFrame, out: str, checkpoint: str, second
                             blocked: Sequence[str] = ()) -> None:
     """Per micro-batch: counts per (interval, word), appended under ``out/counts``.
 
-    Blocked words are dropped and their occurrences are written per batch under
-    ``out/dropped``, whose sum is the running total of dropped occurrences.
+    Blocked words are dropped. ``out/dropped`` holds each batch's dropped occurrences and
+    their running total. The first run stores ``blocked`` under ``out/blocklist``; later
+    runs go on with the stored list and total, whatever they are given.
     """
+    blocked = _stored_blocklist(stream.sparkSession, out, blocked)
+
     def step(batch: DataFrame, batch_id: int) -> None:
         tokens = interval_tokens(batch, seconds).persist()
         try:
@@ -57,9 +61,9 @@ def run_interval_word_count(stream: DataFrame, out: str, checkpoint: str, second
             write_batch(kept.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count")),
                         out, "counts", batch_id)
             if blocked:
-                dropped = tokens.filter(F.col("word").isin(list(blocked))).agg(
-                    F.count(F.lit(1)).alias("dropped"))
-                write_batch(dropped, out, "dropped", batch_id)
+                dropped = tokens.filter(F.col("word").isin(list(blocked))).agg(F.count(F.lit(1)).alias("dropped"))
+                before = dropped_total(batch.sparkSession, out, batch_id)
+                write_batch(dropped.withColumn("total", F.col("dropped") + before), out, "dropped", batch_id)
         finally:
             tokens.unpersist()
 
@@ -71,11 +75,19 @@ def interval_word_count_result(spark: SparkSession, out: str) -> DataFrame:
                         ["batch_start", "word"])
 
 
-def dropped_total(spark: SparkSession, out: str) -> int:
-    """Running total of dropped (blocked) occurrences over all committed batches."""
-    rows = read_batches(spark, out, "dropped",
-                        T.StructType([T.StructField("dropped", T.LongType())]))
-    return int(rows.agg(F.coalesce(F.sum("dropped"), F.lit(0))).collect()[0][0])
+def _stored_blocklist(spark: SparkSession, out: str, given: Sequence[str]) -> list[str]:
+    path = f"{out}/blocklist"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(w,) for w in given], "word string").write.mode("overwrite").parquet(path)
+    return [r["word"] for r in spark.read.parquet(path).collect()]
+
+
+def dropped_total(spark: SparkSession, out: str, before_batch: int | None = None) -> int:
+    """Running total of dropped occurrences after the latest batch, or before a given one."""
+    rows = read_batches(spark, out, "dropped", T.StructType([T.StructField("total", T.LongType())]))
+    if before_batch is not None:
+        rows = rows.filter(F.col("batch_id") == before_batch - 1)
+    return rows.agg(F.max("total")).first()[0] or 0
 
 
 # ------------------------------------------------------------------ per-batch SQL
@@ -136,21 +148,32 @@ def run_seeded_count(stream: DataFrame, out: str, checkpoint: str,
     """Per-word running totals from an initial state; one output row per occurrence.
 
     Each micro-batch is counted natively per word; the previous totals of the words it
-    touches are read from the state deltas of earlier batches (``out/state``), and
-    the occurrences get the totals ``prev + 1 .. prev + count``. A replayed batch
-    reads only earlier deltas and overwrites its own, so it changes nothing.
+    touches are read from the state that earlier batches left, and the occurrences get
+    the totals ``prev + 1 .. prev + count``. State is a snapshot of all totals
+    (``out/snapshots``), written every ``SNAPSHOT_EVERY`` batches, and the changed totals of
+    each batch since (``out/state``). A replayed batch reads only what earlier ones wrote and
+    overwrites its own, so it changes nothing.
     """
     state_schema = T.StructType([T.StructField("word", T.StringType()),
                                  T.StructField("total", T.LongType())])
 
+    def totals(spark: SparkSession, start: int, end: int) -> DataFrame:
+        """Totals before batch ``end``, the latest being the greatest: the snapshot taken before
+        batch ``start`` and the changes since."""
+        base = (spark.read.schema(state_schema).parquet(f"{out}/snapshots/batch_id={start}") if start else
+                spark.createDataFrame([(k, int(v)) for k, v in initial.items()], state_schema))
+        changes = read_batches(spark, out, "state", state_schema)
+        return base.unionByName(changes.filter(F.col("batch_id").between(start, end - 1)).drop("batch_id"))
+
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counts = (batch.select(F.explode(space_tokens("line")).alias("word"))
                   .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-        seed = spark.createDataFrame([(k, int(v)) for k, v in initial.items()], state_schema)
-        earlier = (read_batches(spark, out, "state", state_schema)
-                   .filter(F.col("batch_id") < batch_id).drop("batch_id"))
-        prev = (earlier.unionByName(seed).join(counts.select("word"), "word", "left_semi")
+        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+            whole = totals(spark, batch_id - SNAPSHOT_EVERY, batch_id)
+            write_batch(whole.groupBy("word").agg(F.max("total").alias("total")), out, "snapshots", batch_id)
+        earlier = totals(spark, batch_id // SNAPSHOT_EVERY * SNAPSHOT_EVERY, batch_id)
+        prev = (earlier.join(counts.select("word"), "word", "left_semi")
                 .groupBy("word").agg(F.max("total").alias("prev")))
         joined = (counts.join(prev, "word", "left")
                   .withColumn("prev", F.coalesce("prev", F.lit(0).cast("long")))).persist()

@@ -3,13 +3,16 @@ not depend on how the stream is cut into micro-batches."""
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, duck_for, rows_of
 from kontor.plans import streams as Q
+from kontor.streaming import archive, common
 from kontor.streaming import words as W
 from kontor.streaming.common import folder_stream
 
@@ -25,6 +28,7 @@ PAIRS = [
     (Q.stream_error_rate, Q.STREAM_ERROR_RATE_SQL),
     (Q.stream_active_users, Q.STREAM_ACTIVE_USERS_SQL),
     (Q.stream_modulo_histogram, Q.STREAM_MODULO_HISTOGRAM_SQL),
+    (Q.stream_resume, Q.STREAM_RESUME_SQL),
 ]
 
 
@@ -35,7 +39,9 @@ def test_matches_sql(spark, request, which, query, sql):
     assert_same(query(spark, d), duck_for(d), sql)
 
 
-def test_windowed_count_matches_sql(spark, sf0001):
+@pytest.mark.parametrize("windows_per_block", [4096, 50])
+def test_windowed_count_matches_sql(spark, sf0001, monkeypatch, windows_per_block):
+    monkeypatch.setattr(common, "WINDOWS_PER_BLOCK", windows_per_block)
     assert_same(Q.stream_windowed_count(spark, sf0001), duck_for(sf0001),
                 Q.STREAM_WINDOWED_COUNT_SQL)
 
@@ -83,7 +89,8 @@ def test_split_stream_equals_single_batch(spark, sf0001):
     assert first == rows_of(Q.stream_batch_word_count(spark, sf0001))
 
 
-def test_seeded_count_split_batches(spark, sf0001):
+def test_seeded_count_split_batches(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(W, "SNAPSHOT_EVERY", 2)
     src = spark.read.parquet(f"{sf0001}/text_lines.parquet")
     folder = tempfile.mkdtemp(prefix="kontor-seeded-")
     src.repartition(4).write.mode("overwrite").parquet(f"{folder}/in")
@@ -91,3 +98,43 @@ def test_seeded_count_split_batches(spark, sf0001):
     W.run_seeded_count(folder_stream(spark, f"{folder}/in", src.schema, max_files_per_trigger=1),
                        out, ck, Q.SEEDED_WORDS)
     assert_same(W.seeded_count_result(spark, out), duck_for(sf0001), Q.STREAM_SEEDED_COUNT_SQL)
+
+
+def test_blocklist_and_total_survive_a_restart(spark, sf0001, tmp_path):
+    """The second run is given another list and still drops the words of the first one."""
+    src = spark.read.parquet(f"{sf0001}/text_lines.parquet")
+    halves = src.randomSplit([0.5, 0.5], seed=1)
+    dropped = [half.select(F.explode(F.split("line", " ")).alias("w")).filter(F.col("w").isin(Q.BLOCKED_WORDS)).count()
+               for half in halves]
+    for at, blocked in enumerate((Q.BLOCKED_WORDS, ["the"])):
+        halves[at].coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        W.run_interval_word_count(folder_stream(spark, f"{tmp_path}/in", src.schema), f"{tmp_path}/out",
+                                  f"{tmp_path}/checkpoint", blocked=blocked)
+        assert W.dropped_total(spark, f"{tmp_path}/out") == sum(dropped[:at + 1])
+    assert_same(W.interval_word_count_result(spark, f"{tmp_path}/out"), duck_for(sf0001), Q.STREAM_BLOCKLIST_COUNT_SQL)
+
+
+def test_archive_goes_on_without_a_checkpoint(spark, odd_dir, tmp_path):
+    """Three parts of the topic; a run stops between writing rows and offsets, and copies of
+    messages come again."""
+    topic = spark.read.parquet(f"{odd_dir}/voucher_messages.parquet")
+    ends = topic.approxQuantile("offset", [0.3, 0.6, 1.0], 0)
+    folder = f"{tmp_path}/archive"
+    assert archive.starting_offsets(spark, folder) == "earliest"
+    for at, end in enumerate(ends):
+        topic.filter(F.col("offset") <= end).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = folder_stream(spark, f"{tmp_path}/in", topic.schema, max_files_per_trigger=1)
+        archive.archive_messages(stream, folder, f"{tmp_path}/checkpoint-{at}")
+        stored = archive.archived_messages(spark, folder)
+        reached = rows_of(stored)
+        last = max(int(f.split("=")[1]) for f in os.listdir(f"{folder}/rows") if "=" in f)
+        # An unfinished part: rows without offsets.
+        topic.limit(5).select(*stored.columns).write.parquet(f"{folder}/rows/part={last + 1}")
+        assert rows_of(archive.archived_messages(spark, folder)) == reached
+    con = duck_for(odd_dir)
+    assert_same(archive.archived_messages(spark, folder), con, Q.STREAM_RESUME_SQL)
+    archive.archive_messages(folder_stream(spark, f"{tmp_path}/in", topic.schema), folder, f"{tmp_path}/again")
+    assert_same(archive.archived_messages(spark, folder), con, Q.STREAM_RESUME_SQL)
+    want = con.execute('SELECT topic, "partition", max("offset") + 1 FROM voucher_messages GROUP BY ALL').fetchall()
+    assert {(t, int(p), n) for t, ps in json.loads(archive.starting_offsets(spark, folder)).items()
+            for p, n in ps.items()} == set(want)
