@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from collections import defaultdict
@@ -15,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)"
-                   r"(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+                   r"(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 BLOCKS = frozenset((
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div",
     "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head",
     "header", "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody",
     "td", "tfoot", "th", "thead", "title", "tr", "ul"))
+# Elements nested deeper lie beside each other, as in browsers.
+MAX_DEPTH = 512
 VOID = frozenset(("hr",))
 # Elements whose content is no markup.
 RAW = frozenset(("script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "select"))
@@ -56,6 +59,16 @@ class Block(NamedTuple):
     named: tuple[tuple[int, str], ...]
 
 
+class Element(NamedTuple):
+    """An open element, with what it and the elements around it make of the blocks in it."""
+
+    name: str
+    path: str
+    aside: bool
+    in_article: bool
+    named: tuple[tuple[int, str], ...]
+
+
 def text_blocks(page: str) -> list[Block]:
     """Every block of text in page order.
 
@@ -63,7 +76,8 @@ def text_blocks(page: str) -> list[Block]:
     next one implies it, so pages with missing end tags keep sensible paths.
     """
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, tuple[int, str] | None]] = []
+    open_tags: list[Element] = []
+    page_itself = Element("", "", False, False, ())
     parts: list[str] = []
     linked, link_depth = 0, None
 
@@ -72,17 +86,19 @@ def text_blocks(page: str) -> list[Block]:
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            blocks.append(Block("/".join(t for t, *_ in open_tags), text, max(0, len(text) - linked),
-                                any(a for _, a, _ in open_tags), tuple(n for *_, n in open_tags if n)))
+            around = open_tags[-1] if open_tags else page_itself
+            blocks.append(Block(around.path, text, max(0, len(text) - linked), around.aside, around.named))
         linked = 0
 
-    at = 0
-    while match := TOKEN.search(page, at):
+    at, last = 0, page.rfind(">") + 1
+    while match := TOKEN.search(page, at, last):
         parts.append(page[at:match.start()])
         if link_depth is not None:
             linked += len(SPACE.sub(" ", html.unescape(parts[-1])))
         at = match.end()
         name = (match["name"] or "").lower()
+        if match[0].startswith("<!--") and not match[0].endswith("-->"):
+            at = len(page)
         if name == "br":
             parts.append(" ")
         elif name == "a":
@@ -93,21 +109,25 @@ def text_blocks(page: str) -> list[Block]:
         elif name in BLOCKS:
             flush()
             if match["close"]:
-                tags = [t for t, *_ in open_tags]
-                if name in tags:
-                    del open_tags[len(tags) - 1 - tags[::-1].index(name):]
+                depth = next((i for i in reversed(range(len(open_tags))) if open_tags[i].name == name), None)
+                if depth is not None:
+                    del open_tags[depth:]
             else:
-                while open_tags and name in CLOSED_BY.get(open_tags[-1][0], ()):
+                while open_tags and name in CLOSED_BY.get(open_tags[-1].name, ()):
                     open_tags.pop()
                 if name not in VOID:
+                    del open_tags[MAX_DEPTH - 1:]
                     labels = " ".join(filter(None, sum(ATTRIBUTE.findall(match["attributes"]), ())))
                     named = ASIDE_NAMES.search(labels) and name not in ("html", "body")
-                    in_article = any(t in ("article", "main") for t, *_ in open_tags)
-                    outside = name in ASIDE or name == "header" and not in_article
-                    open_tags.append((name, outside, (match.start(), labels) if named else None))
+                    around = open_tags[-1] if open_tags else page_itself
+                    outside = name in ASIDE or name == "header" and not around.in_article
+                    open_tags.append(Element(
+                        name, f"{around.path}/{name}".lstrip("/"), around.aside or outside,
+                        around.in_article or name in ("article", "main"),
+                        (*around.named, (match.start(), labels)) if named else around.named))
             if link_depth is not None and len(open_tags) < link_depth:  # a link ends with the element around it
                 link_depth = None
-    parts.append(page[at:])
+    parts.append(page[at:].partition("<!--")[0])
     flush()
     return blocks
 
@@ -199,6 +219,7 @@ def mostly_links(blocks: Iterable[Block]) -> bool:
     return sum(2 * b.unlinked - len(b.text) for b in blocks) < 0
 
 
+@functools.lru_cache(maxsize=1024)
 def section_of(path: str) -> str:
     """The part of a tag path that holds the content a block belongs to."""
     tags = path.split("/")

@@ -13,10 +13,25 @@ from pyspark.sql import functions as F
 DIMENSIONS = 1024
 GRAM_LETTERS = 3
 TEXTS_PER_BLOCK = 128
+LETTERS_PER_BLOCK = 500_000
 GRAMS_PER_BLOCK = 8192
 UNKNOWN = "und"
 
 
+def text_blocks(texts: list[str | None]) -> Iterator[slice]:
+    """Slices of neighbouring texts, no more than ``TEXTS_PER_BLOCK`` and, but for a single long
+    text, ``LETTERS_PER_BLOCK`` letters each."""
+    start, letters = 0, 0
+    for at, text in enumerate(texts):
+        size = len(text or "")
+        if at > start and (at - start == TEXTS_PER_BLOCK or letters + size > LETTERS_PER_BLOCK):
+            yield slice(start, at)
+            start, letters = at, 0
+        letters += size
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
 def letter_vectors(codes: np.ndarray) -> np.ndarray:
     """A random vector of +1 and -1 for each code point, the same in every process."""
     words = np.arange(DIMENSIONS // 64, dtype=np.uint64)
@@ -79,9 +94,9 @@ def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang"
         total: dict[str, np.ndarray] = {}
         for batch in batches:
             texts, langs = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
-            for at in range(0, len(texts), TEXTS_PER_BLOCK):
-                groups, names = pd.factorize(np.array(langs[at:at + TEXTS_PER_BLOCK], object))
-                for name, profile in zip(names, profiles(texts[at:at + TEXTS_PER_BLOCK], groups, len(names))):
+            for block in text_blocks(texts):
+                groups, names = pd.factorize(np.array(langs[block], object))
+                for name, profile in zip(names, profiles(texts[block], groups, len(names))):
                     total[name] = total.get(name, 0) + profile.astype(np.float64)
         names = [n for n in total for _ in range(DIMENSIONS)]
         values = np.concatenate(list(total.values())) if total else np.zeros(0)
@@ -108,8 +123,8 @@ def identify(prototypes: dict[str, np.ndarray], text: Column) -> Column:
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predicted(column: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for at in range(0, len(column), TEXTS_PER_BLOCK):
-            texts = column.slice(at, TEXTS_PER_BLOCK).to_pylist()
+        rows = column.to_pylist()
+        for texts in map(rows.__getitem__, text_blocks(rows)):
             vectors = profiles([None if t is None else f" {t} " for t in texts], np.arange(len(texts)), len(texts))
             cosines = vectors @ matrix.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
             for t, row in zip(texts, cosines):

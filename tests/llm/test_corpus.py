@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import itertools
 import os
+import time
 import zlib
 
 import numpy as np
@@ -280,6 +281,25 @@ def test_main_text_in_a_wrapper_named_like_a_side_part(label, element):
     assert extraction.main_text(page).split("\n") == ["Title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("broken", ["<a ", "<div>x", '<a href="', "<a href=x>t", "<!-- ", "<p>x"])
+def test_broken_pages_take_time_in_proportion(broken):
+    article = "A real sentence, with words. " * 20
+    start = time.process_time()
+    text = extraction.main_text(f"<article><p>{article}</p></article>" + broken * (1_000_000 // len(broken)))
+    assert text.startswith(article.strip()) and time.process_time() - start < 60
+
+
+def test_comments_without_end():
+    assert extraction.main_text("<p>One, two.</p><!-- a <b>x</b> three") == "One, two."
+    assert extraction.main_text("<p>One, two.</p> four <!-- three") == "One, two.\nfour"
+
+
+def test_language_blocks_hold_few_letters():
+    texts = ["a" * n for n in (10, 400_000, 200_000, 900_000, 5)] + [None] * 300
+    blocks = [texts[b] for b in langid.text_blocks(texts)]
+    assert [t for b in blocks for t in b] == texts and [len(b) for b in blocks] == [2, 1, 1, 128, 128, 45]
+
+
 def test_top_k(spark):
     rng = np.random.default_rng(5)
     vectors = np.round(rng.normal(size=(300, 12)), 1)
