@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from kontor.session import checkpoint_root
 
 
+LINKS_PER_PART = 1_000_000
+
+
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
               partitions: int | None = None) -> DataFrame:
     """Unnormalised PageRank over distinct (src, dst) edges.
@@ -23,19 +26,26 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     every target and a node's new rank is ``(1 - damping) + damping * received``.
     Nodes that receive nothing leave the ranking; mass sent to nodes without
     out-links is lost.
+
+    The links of a source with more than ``LINKS_PER_PART`` lie in several parts, and its
+    rank is sent to each. There is one such source per that many links at most.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = edges.select("src", "dst").distinct()
     degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    parts = F.ceil(F.col("deg") / LINKS_PER_PART).cast("int")
     links = (links.join(degree, "src")
-             .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-             .repartition(n, "src")
+             .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"), F.pmod(F.hash("dst"), parts).alias("part"))
+             .repartition(n, "src", "part")
              .persist(StorageLevel.MEMORY_AND_DISK))
+    hubs = degree.filter(F.col("deg") > LINKS_PER_PART).select("src", parts.alias("parts")).checkpoint(eager=True)
     ranks = links.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
     for _ in range(iterations):
-        sent = (ranks.join(links, ranks["node"] == links["src"])
+        dealt = (ranks.join(hubs, ranks["node"] == hubs["src"], "left")
+                 .select("node", "rank", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("at")))
+        sent = (dealt.join(links, (dealt["node"] == links["src"]) & (dealt["at"] == links["part"]))
                 .select("dst", (F.col("rank") * F.col("w")).alias("c")))
         ranks = (sent.groupBy("dst")
                  .agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))

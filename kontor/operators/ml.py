@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -131,16 +131,17 @@ def als_factorize(ratings: DataFrame, rank: int = 10, iterations: int = 5, reg:
 def dense_index(keys: DataFrame, key: str) -> DataFrame:
     """Give each distinct key a dense int index ``<key>_index`` (0, 1, ...).
 
-    ALS needs int ids; this maps arbitrary 64-bit ids onto a dense range with a
-    distributed ``zipWithIndex`` (one pass to count partitions, one to number rows),
-    so no key list passes through the driver.
+    ALS needs int ids; this maps arbitrary 64-bit ids onto a dense range. Keys are numbered
+    within their partition, after the keys of the partitions before it; only the partitions'
+    row counts are sorted in one place.
     """
-    spark = keys.sparkSession
-    stable = keys.select(key).checkpoint(eager=True)
-    indexed = stable.rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
-    dtype = stable.schema[key].dataType.simpleString()
-    out = spark.createDataFrame(indexed, f"{key} {dtype}, {key}_index long")
-    return out.withColumn(f"{key}_index", F.col(f"{key}_index").cast("int"))
+    placed = keys.select(key, F.spark_partition_id().alias("_part"),
+                         F.monotonically_increasing_id().alias("_id")).checkpoint(eager=True)
+    counts = placed.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select("_part", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
+    return (placed.join(starts, "_part")
+            .select(key, (F.col("_id") + F.col("_shift")).cast("int").alias(f"{key}_index")))
 
 
 def factorization_rmse(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame,

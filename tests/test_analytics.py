@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from conftest import assert_same, duck_for
+from kontor.operators import graph, ml
 from kontor.plans import analytics as Q
 
 
@@ -16,6 +17,17 @@ def test_page_rank_odd(spark, odd_dir):
     assert_same(Q.page_rank(spark, odd_dir), duck_for(odd_dir), Q.PAGE_RANK_SQL, digits=6)
 
 
+def test_page_rank_with_split_hubs(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_PART", 2)
+    assert_same(Q.page_rank(spark, odd_dir), duck_for(odd_dir), Q.PAGE_RANK_SQL, digits=6)
+
+
+def test_keys_are_numbered_without_gaps(spark):
+    keys = spark.range(0, 10**12, 10**9, numPartitions=7).filter("id % 7 != 3").withColumnRenamed("id", "user")
+    numbers = [r.user_index for r in ml.dense_index(keys, "user").collect()]
+    assert sorted(numbers) == list(range(keys.count()))
+
+
 def test_transitive_closure_matches_sql(spark, sf001):
     assert_same(Q.transitive_closure(spark, sf001), duck_for(sf001), Q.TRANSITIVE_CLOSURE_SQL)
 
