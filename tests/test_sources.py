@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from conftest import rows_of
+from kontor import schemas as S
+from kontor.operators import messages as M
+from kontor.operators.relational import conform_by_position
 from kontor.sources.jdbc import Database, increment_statement, route_to_shards
+from kontor.streaming.common import start_console, table_stream
 
 
 def test_increment_statement_is_set_based():
@@ -20,3 +28,36 @@ def test_route_to_shards(spark):
     shards = [Database("jdbc:a", companies=(1, 3)), Database("jdbc:b", companies=(2,)), Database("jdbc:c")]
     got = {db.url: sorted(r.company_id for r in part.collect()) for db, part in route_to_shards(df, shards)}
     assert got == {"jdbc:a": [1, 3], "jdbc:b": [2], "jdbc:c": [1, 2, 3]}
+
+
+def test_conform_by_position(spark):
+    rows = spark.createDataFrame([("1001", 201812, 7)], "a string, b int, c int")
+    key = S.MOVEMENT[:3]
+    got = conform_by_position(rows, key)
+    assert got.columns == S.MOVEMENT_KEY and tuple(got.first()) == (1001, 201812, "7")
+    with pytest.raises(ValueError):
+        conform_by_position(rows, S.MOVEMENT)
+
+
+def test_bare_items_decode_to_the_same_lines(spark, odd_dir):
+    """An array of items without a header posts each line by its own company and date."""
+    vouchers = M.assemble_vouchers(spark.read.parquet(f"{odd_dir}/journal_lines.parquet"))
+    place = {"topic": F.lit("t"), "partition": F.lit(0), "offset": F.col("voucher_id")}
+    columns = ["voucher_items_id", "company_id", "subject_code", "subject_amount", "qty", "voucher_time"]
+
+    def lines(messages):
+        return rows_of(M.voucher_lines(M.decode_vouchers(messages.withColumns(place))).select(*columns))
+
+    bare = lines(vouchers.select("voucher_id", M.encode_items(vouchers).alias("value")))
+    assert bare == rows_of(vouchers.select(F.explode("items").alias("i")).select(*[f"i.{c}" for c in columns]))
+
+
+def test_console_sink_prints_batches(spark, sf0001, tmp_path):
+    query = start_console(table_stream(spark, sf0001, "known_users"), "append", f"{tmp_path}/checkpoint", rows=1)
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress is None or query.exception() is None
+        assert sum(p["numInputRows"] for p in query.recentProgress) == spark.read.parquet(
+            f"{sf0001}/known_users.parquet").count()
+    finally:
+        query.stop()
