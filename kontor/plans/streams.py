@@ -87,7 +87,7 @@ def stream_sessions(spark: SparkSession, d: str) -> DataFrame:
     """Sessions of token ids closing after ten seconds of silence."""
     out, ck = _dirs(spark, "stream_sessions")
     SS.run_sessions(table_stream(spark, d, "text_lines"), out, ck, 10.0)
-    return SS.sessions_result(spark, out, 10.0)
+    return SS.sessions_result(spark, out)
 
 
 # ------------------------------------------------------------------ click streams

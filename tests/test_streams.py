@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, duck_for, rows_of
 from kontor.plans import streams as Q
-from kontor.streaming import archive, common
+from kontor.streaming import archive, common, sessions
 from kontor.streaming import words as W
 from kontor.streaming.common import folder_stream
 
@@ -100,6 +100,43 @@ def test_seeded_count_split_batches(spark, sf0001, monkeypatch):
     assert_same(W.seeded_count_result(spark, out), duck_for(sf0001), Q.STREAM_SEEDED_COUNT_SQL)
 
 
+def _stream_parts(spark, lines, order, folder):
+    """Add one file of lines at a time and run the session job anew on each."""
+    for at, part in enumerate(order):
+        lines.filter(part).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        sessions.run_sessions(folder_stream(spark, f"{folder}/in", lines.schema), f"{folder}/out",
+                              f"{folder}/checkpoint", 10.0, late_s=1.0)
+        yield at
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_sessions_survive_restarts_and_late_lines(spark, sf0001, tmp_path, backwards):
+    """Lines in five stretches of time, in order and in reverse, when all but the first are late."""
+    lines = spark.read.parquet(f"{sf0001}/text_lines.parquet").select("arrived_at", "line")
+    seconds = F.unix_seconds("arrived_at")
+    low, high = lines.agg(F.min(seconds), F.max(seconds)).first()
+    stretch = F.floor((seconds - low) * 5 / (high - low + 1))
+    order = [stretch == i for i in range(5)]
+    for _ in _stream_parts(spark, lines, order[::-1] if backwards else order, tmp_path):
+        pass
+    assert_same(sessions.sessions_result(spark, str(tmp_path / "out")), duck_for(sf0001), Q.STREAM_SESSIONS_SQL)
+
+
+def test_session_updates_read_open_sessions_only(spark, tmp_path):
+    """A session grows over two batches, expires, and is joined to its neighbour by a late event."""
+    times = [(0, 1, "a b"), (1, 8, "a"), (2, 100, "c"), (3, 28, "a"), (4, 18, "a")]
+    lines = spark.createDataFrame(times, "at int, s int, line string").select(
+        "at", F.timestamp_seconds("s").alias("arrived_at"), "line")
+    seen = []
+    for at in _stream_parts(spark, lines, [F.col("at") == i for i in range(5)], tmp_path):
+        updates = sessions.session_updates(spark, str(tmp_path / "out")).filter(F.col("batch_id") == at)
+        seen.append({(r.session_id, r.duration_ms, r.num_events, r.expired) for r in updates.collect()})
+    assert seen == [{("a", 0, 1, False), ("b", 0, 1, False)}, {("a", 7000, 2, False)}, {("c", 0, 1, False)},
+                    {("a", 0, 1, True)}, {("a", 27000, 4, True)}]
+    unsettled = sessions.unsettled_sessions(spark, str(tmp_path / "out"), 4)
+    assert [r.session_id for r in unsettled.collect()] == ["c"]
+
+
 def test_blocklist_and_total_survive_a_restart(spark, sf0001, tmp_path):
     """The second run is given another list and still drops the words of the first one."""
     src = spark.read.parquet(f"{sf0001}/text_lines.parquet")
