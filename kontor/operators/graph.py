@@ -1,8 +1,8 @@
 """Iterative graph jobs as DataFrame loops: PageRank and transitive closure.
 
-Both partition the edge table by source once and keep it cached, so each round
-shuffles only the (much smaller) rank or frontier table. Each round's result is
-checkpointed to the session's checkpoint folder, which bounds the lineage and lets a
+PageRank partitions the edge table by source once and keeps it cached, so each round
+shuffles only the much smaller rank table. The closure doubles path lengths, so it takes
+few rounds. Each round's result is checkpointed to the session's checkpoint folder, which bounds the lineage and lets a
 lost executor recompute from the last round instead of from the start.
 """
 
@@ -58,20 +58,23 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (src, dst) pairs joined by a path of one or more edges.
 
-    Semi-naive evaluation: each round extends only the pairs found in the previous
-    round by one edge and keeps those not seen before, until none are new. Cycles
-    end the loop because a pair is never added twice. Each round's pairs are stored
-    once and never written again.
+    Path lengths double each round. With the pairs up to a distance below 2^k known, those
+    at exactly 2^k are two halves of 2^(k-1) put together, and those between 2^k and
+    2^(k+1) are one of them followed by a known pair. So the number of rounds grows with
+    the logarithm of the longest shortest path, and every pair is stored once, in the
+    round of its distance. A cycle adds no pair twice, and ends the loop like any path.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = (edges.select(F.col("src").alias("mid"), F.col("dst").alias("next")).distinct()
-             .repartition("mid").persist(StorageLevel.MEMORY_AND_DISK))
-    closure = frontier = edges.select("src", "dst").distinct().checkpoint(eager=True)
-    while not frontier.isEmpty():
-        step = (frontier.join(links, frontier["dst"] == links["mid"])
-                .select("src", F.col("next").alias("dst")).distinct())
-        frontier = step.join(closure, ["src", "dst"], "left_anti").checkpoint(eager=True)
-        closure = closure.unionByName(frontier)
-    links.unpersist()
-    return closure
+    checkpoint_root(edges.sparkSession)
+    closure = leaps = edges.select("src", "dst").distinct().checkpoint(eager=True)
+
+    def followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+        onward = second.select(F.col("src").alias("mid"), F.col("dst").alias("end"))
+        return first.join(onward, first["dst"] == onward["mid"]).select("src", F.col("end").alias("dst")).distinct()
+
+    while True:
+        leaps = followed_by(leaps, leaps).join(closure, ["src", "dst"], "left_anti").checkpoint(eager=True)
+        if leaps.isEmpty():
+            return closure
+        nearer, closure = closure, closure.unionByName(leaps)
+        further = followed_by(leaps, nearer).join(closure, ["src", "dst"], "left_anti").checkpoint(eager=True)
+        closure = closure.unionByName(further)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from conftest import assert_same, duck_for
 from kontor.operators import graph, ml
+from kontor.operators.graph import transitive_closure
 from kontor.plans import analytics as Q
 
 
@@ -36,6 +38,34 @@ def test_transitive_closure_odd(spark, odd_dir):
     assert_same(Q.transitive_closure(spark, odd_dir), duck_for(odd_dir), Q.TRANSITIVE_CLOSURE_SQL)
 
 
+@pytest.mark.parametrize("name,links", [
+    ("chain", [(i, i + 1) for i in range(70)]),
+    ("ring with a tail and a self link", [(i, (i + 1) % 23) for i in range(23)] + [(5, 100), (100, 101), (101, 101)]),
+    ("random", [((i * 37) % 41, (i * i + 3 * i) % 43) for i in range(60)]),
+    ("none", []),
+])
+def test_closure_doubles_path_lengths(spark, monkeypatch, name, links):
+    """Same pairs as a search from every node, in rounds that grow with the logarithm of the distance."""
+    after = {}
+    for a, b in links:
+        after.setdefault(a, set()).add(b)
+    want = set()
+    for start in after:
+        open_nodes, reached = list(after[start]), set(after[start])
+        while open_nodes:
+            new = after.get(open_nodes.pop(), set()) - reached
+            reached |= new
+            open_nodes += new
+        want |= {(start, end) for end in reached}
+    stored = []
+    edges = spark.createDataFrame(links, "src int, dst int")
+    plain = type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda df, eager=True: stored.append(1) or plain(df, eager))
+    got = transitive_closure(edges).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    assert len(stored) <= 2 + 2 * 7
+
+
 def test_logistic_regression_matches_sql(spark, odd_dir):
     assert_same(Q.logistic_regression(spark, odd_dir), duck_for(odd_dir),
                 Q.LOGISTIC_REGRESSION_SQL, digits=6)
