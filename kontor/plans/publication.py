@@ -28,8 +28,11 @@ def published_lines(messages: DataFrame) -> DataFrame:
     and has one row with a null line if it holds no items; the items of a bare array belong to
     the vouchers they name. Company and period are those that the line posts to.
     """
-    decoded = M.decode_vouchers(messages.dropDuplicates(MESSAGE)).filter("reason IS NULL")
-    items = decoded.select(*MESSAGE, "is_bare", F.col("voucher_id").alias("named"), F.explode_outer("items").alias("item"))
+    decoded = M.decode_vouchers(messages.dropDuplicates(MESSAGE))
+    # Emptied rather than filtered: a filter would be moved below the decoding and repeat it.
+    good = F.col("reason").isNull()
+    items = decoded.select(*MESSAGE, "is_bare", F.when(good, F.col("voucher_id")).alias("named"),
+                           F.explode_outer(F.when(good, F.col("items"))).alias("item"))
     return (items.select(*MESSAGE, "item.*", F.col("item").isNotNull().alias("filled"),
                          F.when(F.col("is_bare"), F.col("item.voucher_id")).otherwise(F.col("named")).alias("voucher"))
             .filter("voucher IS NOT NULL")
