@@ -103,7 +103,9 @@ def run_sessions(stream: DataFrame, out: str, checkpoint: str, gap_s: float = 10
         known = before.agg(F.max("end")).first()[0]
         first, last = arrived.agg(F.min("start"), F.max("end")).first()
         newest = max((t for t in (known, last) if t is not None), default=None)
-        parts = arrived.unionByName(before.withColumn("changed", F.lit(False)))
+        # Sessions of one batch lie apart already, so only those that start near stored ones can join.
+        beside = F.lit(False) if known is None else F.col("start") <= known + gap
+        parts = arrived.filter(beside).unionByName(before.withColumn("changed", F.lit(False)))
         taken_back = None
         if known is not None and first is not None and first < known - late:
             spans = (arrived.filter(F.col("start") < known - late).groupBy("session_id")
@@ -116,7 +118,8 @@ def run_sessions(stream: DataFrame, out: str, checkpoint: str, gap_s: float = 10
             taken_back = spark.read.parquet(f"{out}/reopened/batch_id={batch_id}")
             parts = parts.unionByName(taken_back.withColumn("changed", F.lit(False)))
         since = F.lit(newest).cast("long") - F.col("end")
-        rows = merge_sessions(parts, gap).select(
+        merged = merge_sessions(parts, gap).unionByName(arrived.filter(~beside))
+        rows = merged.select(
             *INTERVAL, F.lit(1).alias("sign"), "changed", (since > gap).alias("expired"),
             (since > gap + late).alias("settled"))
         if taken_back is not None:

@@ -52,6 +52,18 @@ def test_bare_items_decode_to_the_same_lines(spark, odd_dir):
     assert bare == rows_of(vouchers.select(F.explode("items").alias("i")).select(*[f"i.{c}" for c in columns]))
 
 
+def test_messages_without_items_give_no_lines(spark):
+    """Made-up messages: an empty array, an empty voucher, and items that are no objects."""
+    empty = '{"voucherId": 7, "companyId": 1, "accountPeriod": "201801", "items": []}'
+    values = ["[]", " [ ] ", empty, "[5]", '["x"]']
+    decoded = M.decode_vouchers(spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)],
+                                                      "topic string, partition int, offset long, value string"))
+    rows = decoded.orderBy("offset").collect()
+    assert [(r.reason, r.voucher_id) for r in rows[:3]] == [(None, None), (None, None), (None, 7)]
+    assert all(r.reason for r in rows[3:])
+    assert M.voucher_lines(decoded).isEmpty()
+
+
 def test_console_sink_prints_batches(spark, sf0001, tmp_path):
     query = start_console(table_stream(spark, sf0001, "known_users"), "append", f"{tmp_path}/checkpoint", rows=1)
     try:
