@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from kontor.operators import ledger as L
+from kontor.plans import controls as C
 from kontor.plans import ledger as PL
 from kontor.plans import relational as R
+from kontor.session import read_table
+from kontor.streaming.common import sliding_sums
+from pyspark.sql import functions as F
 
 
 def _plan(df) -> str:
@@ -11,6 +16,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _above(df, operator: str) -> str:
+    """The steps that run on the output of the plan's topmost ``operator``."""
+    above, found, _ = _plan(df).partition(operator)
+    assert found
+    return above
+
+
 def test_close_scan_is_pruned_and_filtered(spark, sf0001):
     plan = _plan(PL.monthly_balances_lazy(spark, sf0001))
     journal_scans = [line for line in plan.splitlines()
@@ -35,3 +47,10 @@ def test_filter_reaches_the_scan(spark, sf0001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "GreaterThanOrEqual(account_period,201807)" in scan
     assert "IsNotNull(qty)" in scan
+
+
+def test_snapshots_are_neither_sorted_nor_exchanged(spark, odd_dir):
+    stored, subjects, lines = (read_table(spark, odd_dir, n) for n in ("subject_balances", "subjects", "journal_lines"))
+    movements = L.period_movements(L.journal_postings(lines)).withColumn("batch_start", F.current_timestamp())
+    above = _above(L.balance_snapshots(stored, movements, subjects, PL.AS_OF), "Join")
+    assert not any(step in above for step in ("Window", "Sort", "Exchange"))
