@@ -54,3 +54,7 @@ def test_snapshots_are_neither_sorted_nor_exchanged(spark, odd_dir):
     movements = L.period_movements(L.journal_postings(lines)).withColumn("batch_start", F.current_timestamp())
     above = _above(L.balance_snapshots(stored, movements, subjects, PL.AS_OF), "Join")
     assert not any(step in above for step in ("Window", "Sort", "Exchange"))
+
+
+def test_close_sums_before_it_adds_the_months_without_movements(spark, sf0001):
+    assert "Window" not in _above(PL.monthly_balances_lazy(spark, sf0001), "Generate explode(sequence")
