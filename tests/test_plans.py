@@ -58,3 +58,8 @@ def test_snapshots_are_neither_sorted_nor_exchanged(spark, odd_dir):
 
 def test_close_sums_before_it_adds_the_months_without_movements(spark, sf0001):
     assert "Window" not in _above(PL.monthly_balances_lazy(spark, sf0001), "Generate explode(sequence")
+
+
+def test_sliding_sums_do_not_sort_the_windows(spark):
+    panes = spark.sql("SELECT 'a' AS word, timestamp'2020-01-01' AS pane, 1L AS count")
+    assert "Window [" not in _above(sliding_sums(panes, ["word"], "pane", ["count"], 600.0, 2.0), "Generate")
