@@ -95,15 +95,18 @@ def sheet_by_month(lines: DataFrame, subjects: DataFrame, as_of: int) -> DataFra
              .join(accounts.drop("opening"), ["company_id", "top"])
              .groupBy(*row, P.month_index("account_period").alias("month")).agg(F.sum("amount").cast(TOTAL).alias("amount")))
     first = moved.groupBy("company_id").agg(F.min("month").alias("first"))
-    months = (accounts.groupBy(*row).agg(F.sum("opening").cast(TOTAL).alias("opening")).join(first, "company_id")
-              .withColumn("month", F.explode(F.sequence("first", P.month_index(F.lit(as_of)))))
-              .select(*row, "month", F.when(F.col("month") == F.col("first"), F.col("opening")).otherwise(0)
-                      .cast(TOTAL).alias("amount")))
-    so_far = F.sum("amount").over(Window.partitionBy(*row).orderBy("month"))
+    openings = (accounts.groupBy(*row).agg(F.sum("opening").cast(TOTAL).alias("amount")).join(first, "company_id")
+                .select(*row, F.col("first").alias("month"), "amount"))
+    changes = openings.unionByName(moved).groupBy(*row, "month").agg(F.sum("amount").alias("amount"))
+    # Each change holds until the next one: only months with changes are summed and sorted.
+    account = Window.partitionBy(*row).orderBy("month")
+    until_next = F.coalesce(F.lead("month").over(account), P.month_index(F.lit(as_of)) + 1) - 1
     side = F.when(F.col("subject_category").isin(*DEBIT_CATEGORIES), 1).otherwise(-1)
-    return (months.unionByName(moved).groupBy(*row, "month").agg(F.sum("amount").alias("amount"))
+    return (changes.select(*row, "month", until_next.alias("last"),
+                           (F.sum("amount").over(account) * side).cast(TOTAL).alias("balance"))
+            .withColumn("month", F.explode(F.sequence("month", "last")))
             .select("company_id", P.index_to_period("month").alias("account_period"), "subject_category",
-                    "subject_code", "subject_name", (so_far * side).cast(TOTAL).alias("balance")))
+                    "subject_code", "subject_name", "balance"))
 
 
 def balance_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:

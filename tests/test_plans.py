@@ -63,3 +63,8 @@ def test_close_sums_before_it_adds_the_months_without_movements(spark, sf0001):
 def test_sliding_sums_do_not_sort_the_windows(spark):
     panes = spark.sql("SELECT 'a' AS word, timestamp'2020-01-01' AS pane, 1L AS count")
     assert "Window [" not in _above(sliding_sums(panes, ["word"], "pane", ["count"], 600.0, 2.0), "Generate")
+
+
+def test_balance_sheet_sums_before_it_adds_the_months_without_lines(spark, sf0001):
+    above = _above(C.balance_sheet(spark, sf0001), "Generate")
+    assert "Window" not in above and "Aggregate" not in above
