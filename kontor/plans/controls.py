@@ -206,10 +206,9 @@ DIFFERENCES = {"current_debit_diff": "current_debit_amount", "current_credit_dif
 def reconcile_balances(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """Months of a stored balance table that are missing, surplus or different from ``expected``,
     with the names of the measures that differ and the main differences (stored less expected)."""
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*S.MOVEMENT_KEY, F.struct(*[F.coalesce(c, F.lit(0)).alias(c) for c in COMPARED]).alias(name))
-
-    both = side(L.latest_stored(stored), "s").join(side(expected, "e"), S.MOVEMENT_KEY, "full")
+    measures = F.struct(*[F.coalesce(c, F.lit(0)).alias(c) for c in COMPARED])
+    latest = stored.groupBy(*S.MOVEMENT_KEY).agg(F.max_by(measures, "sequence_id").alias("s"))
+    both = latest.join(expected.select(*S.MOVEMENT_KEY, measures.alias("e")), S.MOVEMENT_KEY, "full")
     unequal = F.filter(F.array(*[F.when(F.col("s")[c] != F.col("e")[c], F.lit(c)) for c in COMPARED]), F.isnotnull)
     finding = (F.when(F.col("s").isNull(), "missing").when(F.col("e").isNull(), "surplus")
                .when(F.size(unequal) > 0, "different"))

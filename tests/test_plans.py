@@ -68,3 +68,9 @@ def test_sliding_sums_do_not_sort_the_windows(spark):
 def test_balance_sheet_sums_before_it_adds_the_months_without_lines(spark, sf0001):
     above = _above(C.balance_sheet(spark, sf0001), "Generate")
     assert "Window" not in above and "Aggregate" not in above
+
+
+def test_reconciliation_reads_only_what_it_compares(spark, sf0001):
+    scans = [line for line in _plan(C.balance_reconciliation(spark, sf0001)).splitlines()
+             if "FileScan parquet" in line and "subject_balances" in line]
+    assert scans and not any("subject_full_name" in line for line in scans)
