@@ -74,3 +74,10 @@ def test_reconciliation_reads_only_what_it_compares(spark, sf0001):
     scans = [line for line in _plan(C.balance_reconciliation(spark, sf0001)).splitlines()
              if "FileScan parquet" in line and "subject_balances" in line]
     assert scans and not any("subject_full_name" in line for line in scans)
+
+
+def test_missing_months_come_from_one_pass_over_the_accounts(spark, odd_dir):
+    stored, subjects, lines = (read_table(spark, odd_dir, n) for n in ("subject_balances", "subjects", "journal_lines"))
+    movements = L.period_movements(L.journal_postings(lines))
+    plan = _plan(L.fill_gaps(L.latest_stored(stored), movements, L.chart_rows(subjects), PL.AS_OF))
+    assert sum("FileScan parquet" in line and "subject_balances" in line for line in plan.splitlines()) == 1
