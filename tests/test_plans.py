@@ -81,3 +81,10 @@ def test_missing_months_come_from_one_pass_over_the_accounts(spark, odd_dir):
     movements = L.period_movements(L.journal_postings(lines))
     plan = _plan(L.fill_gaps(L.latest_stored(stored), movements, L.chart_rows(subjects), PL.AS_OF))
     assert sum("FileScan parquet" in line and "subject_balances" in line for line in plan.splitlines()) == 1
+
+
+def test_balance_rows_are_not_carried_through_the_sums_of_movements(spark, sf0001):
+    stored, lines = (read_table(spark, sf0001, t) for t in ("subject_balances", "journal_lines"))
+    movements = L.period_movements(L.journal_postings(lines))
+    _, found, summed = _plan(L.apply_movements(stored, movements)).partition("Window")
+    assert found and "subject_parent_code" not in summed

@@ -73,3 +73,17 @@ def test_console_sink_prints_batches(spark, sf0001, tmp_path):
             f"{sf0001}/known_users.parquet").count()
     finally:
         query.stop()
+
+
+def test_vouchers_decode_alike_however_their_numbers_are_written(spark):
+    # Vouchers made up for this test.
+    plain = ('{"voucherId":7,"companyId":3,"accountPeriod":201501,"items":[{"voucherItemsId":1,"companyId":3,'
+             '"voucherTime":1420992000000,"subjectCode":"2202","subjectAmount":1234.50,"saleunitName":"t"}]}')
+    quoted = plain.replace("1234.50", '"1234.50"').replace("201501", '"201501"').replace('"voucherItemsId":1', '"voucherItemsId":"1"')
+    values = [plain, quoted, plain.replace("1234.50", '"1,234.50"'), plain + "}"]
+    decoded = M.decode_vouchers(spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)],
+                                                      "topic string, partition int, offset long, value string"))
+    rows = decoded.orderBy("offset").collect()
+    assert [r.reason for r in rows] == [None, None, M.REASON_ILL_TYPED, M.REASON_UNPARSABLE]
+    assert rows[0].voucher_id == 7 and rows[0]["items"][0].sale_unit_name == "t"
+    assert rows[0]["items"] == rows[1]["items"]
